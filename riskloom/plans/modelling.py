@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from riskloom.models import training as T
 from riskloom.models.bundle import ModelBundle, load_model, save_model
-from riskloom.models.features import KEY, LABEL, feature_columns, prepare_feature_table, table_columns
+from riskloom.models import features as FT
+from riskloom.models.features import KEY, LABEL, feature_columns, table_columns
 from riskloom.models.sampling import stratified_split as split_rows
 from riskloom.models.scaling import collect_stats, scaler_stats as stats_of
 from riskloom.models.weights import class_weights, with_weight
@@ -27,7 +28,24 @@ _SELECTED: dict[tuple[str, str], str] = {}
 
 def feature_table(spark: SparkSession, root: str):
     """(feature table, vocabulary table, Vocabulary) of the labelled applicants."""
-    return prepare_feature_table(applications(spark, root), credit_record(spark, root))
+    return FT.prepare_feature_table(applications(spark, root), credit_record(spark, root))
+
+
+def prepare_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """One numeric row per labelled applicant: ID, inputs, TARGET, years, dummies."""
+    table, _, _ = feature_table(spark, root)
+    return table
+
+
+def request_feature_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Valid, distinct scoring requests encoded as model features.
+
+    The dummy vocabulary is the one fitted on the labelled applicants, so the
+    columns are exactly the model's inputs in training order.
+    """
+    _, _, vocab = feature_table(spark, root)
+    checked = RQ.with_reasons(requests(spark, root).dropDuplicates(["request_id"]), form_levels(spark, root))
+    return RQ.request_features(checked.where("valid"), feature_columns(vocab), vocab.dummy_columns())
 
 
 def split_features(spark: SparkSession, root: str):
@@ -157,7 +175,7 @@ def score_request_batch(spark: SparkSession, root: str, out_path: str | None = N
 
 
 __all__ = [
-    "feature_table", "stratified_split", "scaler_stats", "train_logistic", "train_decision_tree",
+    "feature_table", "prepare_feature_table", "request_feature_rows", "stratified_split", "scaler_stats", "train_logistic", "train_decision_tree",
     "train_random_forest", "train_boosted_trees", "train_and_select_model", "model_bundle_roundtrip",
     "score_request_batch", "select_model", "selected_bundle_path", "class_weights", "with_weight",
     "collect_stats",
