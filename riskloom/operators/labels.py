@@ -58,20 +58,16 @@ def applicant_status_summary(history: DataFrame) -> DataFrame:
     """Per ID: rows, first and last month, worst known status and the number of
     distinct months with a 60+ days overdue status.
 
-    Two partial aggregates: first per (ID, month), then per ID, so repeated
-    months are counted once without a distinct-aggregate expansion.
+    One aggregate keyed by ID.  Overdue months are kept as a set per ID, which
+    is bounded by the month axis (a few dozen values), not by the row count.
     """
-    per_month = history.groupBy("ID", "MONTHS_BALANCE").agg(
-        F.count("*").alias("_n"),
-        F.max(severity("STATUS")).alias("_sev"),
-        F.max(is_risky("STATUS")).alias("_risky"),
-    )
-    per_id = per_month.groupBy("ID").agg(
-        F.sum("_n").alias("n_rows"),
+    overdue = F.when(is_risky("STATUS") == 1, F.col("MONTHS_BALANCE"))
+    per_id = history.groupBy("ID").agg(
+        F.count("*").alias("n_rows"),
         F.min("MONTHS_BALANCE").alias("first_month"),
         F.max("MONTHS_BALANCE").alias("last_month"),
-        F.max("_sev").alias("_worst"),
-        F.sum(F.when(F.col("MONTHS_BALANCE").isNotNull(), F.col("_risky")).otherwise(0)).alias("_overdue"),
+        F.max(severity("STATUS")).alias("_worst"),
+        F.collect_set(overdue).alias("_overdue"),
     )
     return per_id.select(
         "ID",
@@ -79,7 +75,7 @@ def applicant_status_summary(history: DataFrame) -> DataFrame:
         F.col("first_month").cast("int"),
         F.col("last_month").cast("int"),
         code_of_severity(F.col("_worst")).alias("worst_status"),
-        F.col("_overdue").cast("long").alias("overdue_months"),
+        F.size("_overdue").cast("long").alias("overdue_months"),
     )
 
 
@@ -100,19 +96,23 @@ def delinquency_rate_by_month(history: DataFrame) -> DataFrame:
 def status_roll_rates(history: DataFrame) -> DataFrame:
     """Transitions between the statuses of consecutive months of each ID.
 
-    Distinct (ID, month, status) rows are joined to the next month's rows of
-    the same ID.  The join key is (ID, month), so even a bulk ID spreads over its
-    months, and each match pairs only the few distinct statuses of two months.
+    One aggregate keyed by ID collects the distinct (month, status) pairs of
+    each ID -- a set bounded by months times status codes, even for a bulk ID,
+    and merged map-side.  Pairs of month m and m + 1 are then matched inside
+    the row, so the history is scanned once and no self-join is needed.
     """
-    rows = (history.where(F.col("STATUS").isNotNull())
-            .select("ID", "MONTHS_BALANCE", "STATUS").distinct())
-    nxt = rows.select(
-        F.col("ID"),
-        (F.col("MONTHS_BALANCE") - 1).alias("MONTHS_BALANCE"),
-        F.col("STATUS").alias("to_status"),
-    )
-    pairs = rows.withColumnRenamed("STATUS", "from_status").join(nxt, ["ID", "MONTHS_BALANCE"])
-    counts = pairs.groupBy("from_status", "to_status").agg(F.count("*").alias("n"))
+    entries = F.struct(F.col("MONTHS_BALANCE").alias("m"), F.col("STATUS").alias("s"))
+    per_id = (history.where(F.col("STATUS").isNotNull() & F.col("MONTHS_BALANCE").isNotNull())
+              .groupBy("ID").agg(F.collect_set(entries).alias("_e")))
+    pairs = F.flatten(F.transform(
+        "_e",
+        lambda a: F.transform(
+            F.filter("_e", lambda b: b["m"] == a["m"] + 1),
+            lambda b: F.struct(a["s"].alias("from_status"), b["s"].alias("to_status")),
+        ),
+    ))
+    moves = per_id.select(F.inline(pairs))
+    counts = moves.groupBy("from_status", "to_status").agg(F.count("*").alias("n"))
     totals = counts.groupBy("from_status").agg(F.sum("n").alias("_from_total"))
     return counts.join(totals, "from_status").select(
         "from_status", "to_status", F.col("n").cast("long"),
