@@ -25,6 +25,7 @@ def first_by_key(df: DataFrame, key: str | Sequence[str], order: str = ORDER_COL
     keys = [key] if isinstance(key, str) else list(key)
     if columns is None:
         columns = [c for c in df.columns if c not in keys and c != order]
+    columns = [c for c in columns if c not in keys]
     packed = F.struct(F.col(order).alias("_o"), *[F.col(c) for c in columns])
     picked = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
     wanted = [c for c in df.columns if c in keys or c in columns]

@@ -8,11 +8,13 @@ the history is reduced in every task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.status import code_of_severity, is_risky, severity
-from riskloom.operators.cleaning import dedup_applications
+from riskloom.operators.cleaning import first_by_key
 from riskloom.sources.tables import ORDER_COL
 
 
@@ -27,13 +29,17 @@ def join_labels(apps: DataFrame, labels: DataFrame, key: str = "ID") -> DataFram
     return apps.join(labels, key, "inner")
 
 
-def labelled_applicants(apps: DataFrame, history: DataFrame, order: str = ORDER_COL) -> DataFrame:
+def labelled_applicants(apps: DataFrame, history: DataFrame, order: str = ORDER_COL,
+                        columns: Sequence[str] | None = None) -> DataFrame:
     """First application per ID (file order) joined with its risk label.
 
-    ``apps`` must carry ``order``.  Both sides are aggregates keyed by ID, so
-    the join reuses their partitioning.  Null IDs never match.
+    ``apps`` must carry ``order``.  ``columns`` limits the applicant columns
+    carried through the first-row aggregate (default: all), so a report that
+    needs one column reads one column from the scan.  Both sides are
+    aggregates keyed by ID, so the join reuses their partitioning.  Null IDs
+    never match.
     """
-    first = dedup_applications(apps.where(F.col("ID").isNotNull()), "ID", order)
+    first = first_by_key(apps.where(F.col("ID").isNotNull()), "ID", order, columns)
     labels = risk_label(history.where(F.col("ID").isNotNull()))
     return join_labels(first, labels)
 

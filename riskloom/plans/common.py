@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,13 @@ def credit_record(spark: SparkSession, root: str, file_order: bool = False) -> D
     return read_table(spark, root, "credit_record", file_order)
 
 
-def labelled(spark: SparkSession, root: str) -> DataFrame:
-    """First application per ID joined with its risk label."""
-    return labelled_applicants(applications(spark, root), credit_record(spark, root))
+def labelled(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """First application per ID joined with its risk label.
+
+    ``columns``: the applicant columns the job needs (default: all); the scan
+    then reads only those.
+    """
+    return labelled_applicants(applications(spark, root), credit_record(spark, root), columns=columns)
 
 
 def rate_table(grouped: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import integrity as I
-from riskloom.operators.cleaning import dedup_applications
+from riskloom.operators.cleaning import first_by_key
 from riskloom.plans.common import applications
 from riskloom.sources.tables import read_table
 
@@ -41,5 +41,5 @@ def email_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def applicant_detail_mismatches(spark: SparkSession, root: str) -> DataFrame:
-    first = dedup_applications(applications(spark, root))
+    first = first_by_key(applications(spark, root), "ID", columns=[r for _, r in I.DETAIL_FIELDS])
     return I.applicant_detail_mismatches(read_table(spark, root, "applicant_details"), first)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.encoding import occupation_level
+from riskloom.functions.encoding import CATEGORICAL_COLUMNS, occupation_level
 from riskloom.functions.years import age_band, age_years, employed_years, sentinel_to_null, sentinel_to_zero
 from riskloom.models.features import fit_vocabulary
 from riskloom.models.weights import class_weights as weights_of
@@ -21,12 +21,12 @@ RATE_COLUMNS = [
 
 def risk_rate_by_education(spark: SparkSession, root: str) -> DataFrame:
     """Share of labelled applicants per education level ever 60+ days overdue."""
-    return rate_table(labelled(spark, root).groupBy("NAME_EDUCATION_TYPE"))
+    return rate_table(labelled(spark, root, ["NAME_EDUCATION_TYPE"]).groupBy("NAME_EDUCATION_TYPE"))
 
 
 def risk_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Risky share for every level of every categorical applicant column."""
-    lab = labelled(spark, root)
+    lab = labelled(spark, root, RATE_COLUMNS)
     cols = [occupation_level(c).alias(c) if c == "OCCUPATION_TYPE" else F.col(c) for c in RATE_COLUMNS]
     longf = lab.select("TARGET", *cols).unpivot(["TARGET"], RATE_COLUMNS, "column_name", "level")
     return rate_table(longf.groupBy("column_name", "level"))
@@ -34,7 +34,7 @@ def risk_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 def risk_rate_by_age_band(spark: SparkSession, root: str) -> DataFrame:
     """Risky share of labelled applicants by ten-year age band."""
-    lab = labelled(spark, root).withColumn("age_band", age_band(age_years("DAYS_BIRTH")))
+    lab = labelled(spark, root, ["DAYS_BIRTH"]).withColumn("age_band", age_band(age_years("DAYS_BIRTH")))
     return rate_table(lab.groupBy("age_band"))
 
 
@@ -79,7 +79,7 @@ def duplicate_application_report(spark: SparkSession, root: str) -> DataFrame:
 
 def derive_years(spark: SparkSession, root: str) -> DataFrame:
     """Age and employment years per applicant with both placeholder treatments."""
-    first = cleaning.dedup_applications(applications(spark, root))
+    first = cleaning.first_by_key(applications(spark, root), "ID", columns=["DAYS_BIRTH", "DAYS_EMPLOYED"])
     years = employed_years("DAYS_EMPLOYED")
     return first.select(
         "ID",
@@ -92,7 +92,7 @@ def derive_years(spark: SparkSession, root: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
     """Safe and risky labelled applicants and their shares."""
-    counts = labelled(spark, root).groupBy("TARGET").agg(F.count("*").alias("n"))
+    counts = labelled(spark, root, []).groupBy("TARGET").agg(F.count("*").alias("n"))
     return counts.select(
         F.col("TARGET").cast("int"), F.col("n").cast("long"),
         (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"),
@@ -101,12 +101,12 @@ def class_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
     """Balanced and risky-class weights over all labelled applicants."""
-    return weights_of(labelled(spark, root), "TARGET")
+    return weights_of(labelled(spark, root, []), "TARGET")
 
 
 def category_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Level lists of the dummy-encoded columns, fitted on labelled applicants."""
-    return fit_vocabulary(labelled(spark, root))
+    return fit_vocabulary(labelled(spark, root, CATEGORICAL_COLUMNS))
 
 
 def stage_counts(spark: SparkSession, root: str, test_share: float = 0.2) -> DataFrame:
@@ -115,7 +115,7 @@ def stage_counts(spark: SparkSession, root: str, test_share: float = 0.2) -> Dat
     hist = credit_record(spark, root)
     raw = apps.agg(F.count("*").alias("a"), F.count_distinct("ID").alias("d"))
     n_credit = hist.select(F.count("*")).scalar()
-    n_lab = labelled(spark, root).select(F.count("*")).scalar()
+    n_lab = labelled(spark, root, []).select(F.count("*")).scalar()
     test = F.ceil(n_lab * F.lit(test_share)).cast("long")
     def entry(stage, n):
         return F.struct(F.lit(stage).alias("stage"), n.cast("long").alias("n"))
