@@ -120,10 +120,13 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     rounding never misplaces a value at an edge.  Empty bins are kept.
     """
     values = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
-    lo0 = values.select(F.min("x")).scalar()
-    hi0 = values.select(F.max("x")).scalar()
-    lo = F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0)
-    hi = F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0)
+    # The two bounds are one small aggregate; they become literals of the plan.
+    lo0, hi0 = values.agg(F.min("x"), F.max("x")).first()
+    spark = values.sparkSession
+    if lo0 is None:
+        return spark.createDataFrame([], "column_name string, bin int, lo double, hi double, n long")
+    lo_v, hi_v = (lo0 - 0.5, hi0 + 0.5) if lo0 == hi0 else (lo0, hi0)
+    lo, hi = F.lit(lo_v), F.lit(hi_v)
     width = (hi - lo) / bins
 
     def edge(i):
@@ -137,7 +140,7 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
         .otherwise(clamped)
     )
     counts = values.select(idx.alias("bin")).groupBy("bin").agg(F.count("*").alias("n"))
-    grid = values.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (
         grid.join(counts, "bin", "left")
         .select(
@@ -147,7 +150,6 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
             edge(F.col("bin") + 1).alias("hi"),
             F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
         )
-        .where(lo0.isNotNull())
     )
 
 

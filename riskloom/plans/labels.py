@@ -112,20 +112,16 @@ def category_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 def stage_counts(spark: SparkSession, root: str, test_share: float = 0.2) -> DataFrame:
     """Rows at each stage from raw files to the training and test sets."""
     apps = applications(spark, root, False)
-    hist = credit_record(spark, root)
-    raw = apps.agg(F.count("*").alias("a"), F.count_distinct("ID").alias("d"))
-    n_credit = hist.select(F.count("*")).scalar()
-    n_lab = labelled(spark, root, []).select(F.count("*")).scalar()
-    test = F.ceil(n_lab * F.lit(test_share)).cast("long")
-    def entry(stage, n):
-        return F.struct(F.lit(stage).alias("stage"), n.cast("long").alias("n"))
-
-    entries = F.array(
-        entry("applications_raw", F.col("a")),
-        entry("credit_raw", n_credit),
-        entry("applications_dedup", F.col("d")),
-        entry("labelled", n_lab),
-        entry("test", test),
-        entry("train", n_lab - test),
-    )
-    return raw.select(F.inline(entries))
+    raw = apps.agg(F.count("*").alias("n"), F.count_distinct("ID").alias("d"))
+    credit = credit_record(spark, root).agg(F.count("*").alias("n"))
+    lab = labelled(spark, root, []).agg(F.count("*").alias("n"))
+    test = F.ceil(F.col("n") * F.lit(test_share)).cast("long")
+
+    def rows(df, *pairs):
+        return df.select(F.inline(F.array(*[
+            F.struct(F.lit(stage).alias("stage"), n.cast("long").alias("n")) for stage, n in pairs
+        ])))
+
+    return rows(raw, ("applications_raw", F.col("n")), ("applications_dedup", F.col("d"))).unionByName(
+        rows(credit, ("credit_raw", F.col("n")))).unionByName(
+        rows(lab, ("labelled", F.col("n")), ("test", test), ("train", F.col("n") - test)))
