@@ -41,8 +41,9 @@ def validate_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def rejection_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     """Daily counts of rejection reasons (a request counts once per reason)."""
-    checked = RQ.with_reasons(requests(spark, root).dropDuplicates(["request_id"]), form_levels(spark, root))
-    reasons = checked.select(PR.utc_day(F.col("submitted_at")).alias("day"), F.explode("reasons").alias("reason"))
+    checked = RQ.with_reasons(requests(spark, root), form_levels(spark, root))
+    unique = checked.select("request_id", PR.utc_day(F.col("submitted_at")).alias("day"), "reasons").distinct()
+    reasons = unique.select("day", F.explode("reasons").alias("reason"))
     return reasons.groupBy("day", "reason").agg(F.count("*").cast("long").alias("n"))
 
 
@@ -59,8 +60,8 @@ def decision_metrics_by_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def valid_request_candidates(spark: SparkSession, root: str) -> DataFrame:
-    checked = RQ.with_reasons(requests(spark, root).dropDuplicates(["request_id"]), form_levels(spark, root))
-    return checked.where("valid").select("request_id", "applicant_id", "received_at")
+    checked = RQ.with_reasons(requests(spark, root), form_levels(spark, root))
+    return checked.where("valid").select("request_id", "applicant_id", "received_at").distinct()
 
 
 def assign_prediction_ids(spark: SparkSession, root: str) -> DataFrame:

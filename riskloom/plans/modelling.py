@@ -44,8 +44,8 @@ def request_feature_rows(spark: SparkSession, root: str) -> DataFrame:
     columns are exactly the model's inputs in training order.
     """
     _, _, vocab = feature_table(spark, root)
-    checked = RQ.with_reasons(requests(spark, root).dropDuplicates(["request_id"]), form_levels(spark, root))
-    return RQ.request_features(checked.where("valid"), feature_columns(vocab), vocab.dummy_columns())
+    checked = RQ.with_reasons(requests(spark, root), form_levels(spark, root))
+    return RQ.request_features(checked.where("valid"), feature_columns(vocab), vocab.dummy_columns()).distinct()
 
 
 def split_features(spark: SparkSession, root: str):
@@ -167,8 +167,9 @@ def score_request_batch(spark: SparkSession, root: str, out_path: str | None = N
     decisions as a Parquet table (under the work folder unless ``out_path``).
     """
     bundle = load_model(spark, selected_bundle_path(spark, root, settings))
-    unique = requests(spark, root).dropDuplicates(["request_id"])
-    scored = RQ.score_requests(unique, bundle, form_levels(spark, root))
+    # Copies are identical, so rows are scored where they lie and only the
+    # small decision rows are deduplicated.
+    scored = RQ.score_requests(requests(spark, root), bundle, form_levels(spark, root)).distinct()
     out_path = out_path or new_work_dir(spark, "decisions") + "/decisions"
     scored.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
