@@ -52,21 +52,25 @@ def value_at_position(values: DataFrame, group_by: Sequence[str], value_col: str
     """The ``value_col`` at 0-based position ``_pos`` of each group's ascending
     order, for groups listed in ``positions`` (``group_by`` + ``_pos``).
 
-    Only the rows of the one bucket holding the wanted position are sorted.
+    Equal values are first collapsed to (value, count), so repeated values
+    never pile up; then only the distinct values of the one bucket holding the
+    wanted position are ordered, and a running count finds the value.
+    ``bucket`` is an expression of ``_v`` that never decreases with it.
     """
     groups = list(group_by)
-    keyed = values.select(*groups, F.col(value_col).alias("_v")).withColumn("_bucket", bucket)
-    counts = keyed.groupBy(*groups, "_bucket").agg(F.count("*").alias("_n"))
+    distinct = (values.select(*groups, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
+                .groupBy(*groups, "_v").agg(F.count("*").alias("_c"))
+                .withColumn("_bucket", bucket))
+    counts = distinct.groupBy(*groups, "_bucket").agg(F.sum("_c").alias("_n"))
     upto = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
     spans = counts.withColumn("_end", F.sum("_n").over(upto)).withColumn("_start", F.col("_end") - F.col("_n"))
     targets = (
         spans.join(positions, groups)
         .where((F.col("_pos") >= F.col("_start")) & (F.col("_pos") < F.col("_end")))
-        .select(*groups, "_bucket", (F.col("_pos") - F.col("_start") + 1).alias("_local"))
-    )
-    inside = keyed.join(targets, [*groups, "_bucket"], "left_semi")
-    within = Window.partitionBy(*groups, "_bucket").orderBy("_v")
-    ranked = inside.withColumn("_rn", F.row_number().over(within))
-    return ranked.join(targets, [*groups, "_bucket"]).where(F.col("_rn") == F.col("_local")).select(
-        *groups, F.col("_v").alias(out_col)
+        .select(*groups, "_bucket", (F.col("_pos") - F.col("_start")).alias("_local"))
     )
+    inside = distinct.join(targets, [*groups, "_bucket"])
+    running = Window.partitionBy(*groups, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.withColumn("_upto", F.sum("_c").over(running))
+    hit = (F.col("_upto") - F.col("_c") <= F.col("_local")) & (F.col("_local") < F.col("_upto"))
+    return ranked.where(hit).select(*groups, F.col("_v").alias(out_col))

@@ -147,3 +147,18 @@ def test_pandas_dedup_agrees(spark):
     expected = pdf.drop_duplicates("ID").set_index("ID")["AMT_INCOME_TOTAL"].to_dict()
     got = {r["ID"]: r["AMT_INCOME_TOTAL"] for r in cleaning.dedup_applications(spark.createDataFrame(pdf, APP_SCHEMA)).collect()}
     assert got == expected
+
+
+def test_value_at_position_with_heavy_ties_matches_sorting(spark):
+    import random
+
+    rnd = random.Random(3)
+    data = {1: [5.0] * 700 + [rnd.uniform(0, 10) for _ in range(300)], 2: [0.25] * 40, 3: [7.5]}
+    rows = [(g, v) for g, vs in data.items() for v in vs]
+    vals = spark.createDataFrame(rows, "run long, v double")
+    wanted = {1: [0, 299, 300, 650, 999], 2: [0, 39], 3: [0]}
+    for i in range(max(len(p) for p in wanted.values())):
+        pos_rows = [(g, ps[i]) for g, ps in wanted.items() if i < len(ps)]
+        pos = spark.createDataFrame(pos_rows, "run long, _pos long")
+        got = {r["run"]: r["value"] for r in ranking.value_at_position(vals, ["run"], "v", pos, F.floor(F.col("_v"))).collect()}
+        assert got == {g: sorted(data[g])[p] for g, p in pos_rows}
