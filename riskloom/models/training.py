@@ -13,6 +13,10 @@ MLlib's objectives and tree learners are used as they are:
   ``regParam = 1 / sum(w)`` with ``standardization=False``;
 * the decision tree is grown to MLlib's depth limit (30);
 * boosted trees are first-order gradient boosting with log loss.
+
+Tree learners cache node ids between levels (``cacheNodeIds``), which keeps
+deep trees from being shipped to the executors at every level; the session's
+checkpoint folder bounds that cache's lineage.
 """
 
 from __future__ import annotations
@@ -76,15 +80,15 @@ def make_classifier(name: str, settings: ModelSettings, weight_sum: float | None
         )
     if name == TREE:
         return DecisionTreeClassifier(maxDepth=settings.tree_max_depth, maxBins=settings.tree_max_bins,
-                                      impurity="gini", seed=SEED, **common)
+                                      impurity="gini", seed=SEED, cacheNodeIds=True, **common)
     if name == FOREST:
         return RandomForestClassifier(numTrees=settings.forest_trees, maxDepth=settings.forest_max_depth,
                                       maxBins=settings.tree_max_bins, featureSubsetStrategy="sqrt",
-                                      bootstrap=True, impurity="gini", seed=SEED, **common)
+                                      bootstrap=True, impurity="gini", seed=SEED, cacheNodeIds=True, **common)
     if name == BOOSTED:
         return GBTClassifier(maxIter=settings.boost_rounds, maxDepth=settings.boost_depth,
                              stepSize=settings.boost_rate, lossType="logistic", maxBins=settings.tree_max_bins,
-                             seed=SEED, **common)
+                             seed=SEED, cacheNodeIds=True, **common)
     raise ValueError(f"unknown model {name!r}")
 
 
