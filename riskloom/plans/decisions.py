@@ -69,22 +69,27 @@ def assign_prediction_ids(spark: SparkSession, root: str) -> DataFrame:
     return PR.assign_prediction_ids(valid_request_candidates(spark, root), read_table(spark, root, "approval_prediction"))
 
 
-def append_assigned(spark: SparkSession, root: str, store_path: str) -> DataFrame:
-    """Append newly assigned decisions to the store at ``store_path``.
-
-    The store starts as a copy of the stored decisions; a re-run finds every
-    applicant already stored and appends nothing.
+def append_decisions(spark: SparkSession, store_path: str, candidates: DataFrame, scored: DataFrame,
+                     model_id: int, load_time: dt.datetime | None = None) -> DataFrame:
+    """Append the first decision of each new applicant to the prediction store.
+
+    ``candidates``: valid requests (request_id, applicant_id, received_at);
+    ``scored``: their decisions (request_id, approval_result, risk_category).
+    New rows get ids after the store's largest one and the load time as
+    prediction date.  The rows are fixed by a checkpoint before the append, so
+    the write never reads the store it extends; a re-run finds every applicant
+    stored and appends nothing.  Returns the appended rows.
     """
     stored = spark.read.parquet(store_path)
-    new = PR.assign_prediction_ids(valid_request_candidates(spark, root), stored)
-    new = new.checkpoint(eager=True)
-    rows = new.select(
-        "prediction_id", "applicant_id", F.lit(None).cast("long").alias("model_id"),
-        F.lit(None).cast("string").alias("approval_result"), F.lit(None).cast("string").alias("risk_category"),
-        F.current_timestamp().alias("prediction_date"),
+    assigned = PR.assign_prediction_ids(candidates, stored)
+    when = utc_literal(load_time) if load_time is not None else F.current_timestamp()
+    rows = assigned.join(scored.select("request_id", "approval_result", "risk_category"), "request_id").select(
+        "prediction_id", "applicant_id", F.lit(model_id).cast("long").alias("model_id"),
+        "approval_result", "risk_category", when.alias("prediction_date"),
     )
-    rows.write.mode("append").parquet(store_path)
-    return new
+    rows = rows.checkpoint(eager=True)
+    rows.select(*stored.columns).write.mode("append").parquet(store_path)
+    return rows
 
 
 def upsert_approval_predictions(spark: SparkSession, root: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
