@@ -123,3 +123,26 @@ def prepare_feature_table(apps: DataFrame, history: DataFrame) -> tuple[DataFram
     vocab_df = fit_vocabulary(labelled)
     vocab = Vocabulary.collect(vocab_df)
     return encode_features(labelled, vocab), vocab_df, vocab
+
+
+def write_features(table: DataFrame, path: str) -> None:
+    """Write the feature table as headered CSV (one file per partition)."""
+    from riskloom.sources.csv import write_headered_csv
+
+    write_headered_csv(table, path)
+
+
+def read_features(spark, path: str) -> DataFrame:
+    """Read a feature table written by ``write_features``.
+
+    Its columns depend on the fitted vocabulary, so the layout comes from the
+    header: ID is a bigint, TARGET an int and every feature a double.
+    """
+    from pyspark.sql import types as T
+
+    from riskloom.sources.csv import read_headered_csv
+
+    header = spark.read.option("header", True).csv(path).columns
+    types = {KEY: T.LongType(), LABEL: T.IntegerType()}
+    columns = [(c, types.get(c, T.DoubleType())) for c in header]
+    return read_headered_csv(spark, path, columns, order_col=None)

@@ -144,7 +144,7 @@ def compare_models(train: DataFrame, test: DataFrame, features: list[str],
     Training rows are cached once and shared by all fits; the test predictions
     of all models are unioned and evaluated in one aggregate.
     """
-    from riskloom.models.metrics import evaluate
+    from riskloom.models.metrics import best_model, evaluate
 
     train = train.persist()
     stats = collect_stats(scaler_stats(train, features))
@@ -155,8 +155,7 @@ def compare_models(train: DataFrame, test: DataFrame, features: list[str],
         scored = p if scored is None else scored.unionByName(p)
     metrics = evaluate(scored, "model").select("model", "accuracy", "precision", "recall", "f1", "roc_auc")
     metrics = metrics.persist()
-    best_row = metrics.orderBy(F.desc_nulls_last("f1"), F.asc("model")).first()
-    best = best_row["model"]
+    best = best_model(metrics).first()["model"]
     return Comparison(
         metrics.withColumn("selected", F.col("model") == F.lit(best)), fitted, stats, features, best
     )

@@ -37,6 +37,11 @@ def _long(df: DataFrame, columns: Sequence[str], value_type: str = "double") ->
     )
 
 
+def preview(df: DataFrame, order: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a top-k, not a full sort)."""
+    return df.orderBy(order).limit(n)
+
+
 def table_shape(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count("*").alias("n_rows")).select(
         F.lit(name).alias("table_name"), F.col("n_rows").cast("long"), F.lit(len(df.columns)).cast("int").alias("n_cols")

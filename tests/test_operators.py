@@ -162,3 +162,8 @@ def test_value_at_position_with_heavy_ties_matches_sorting(spark):
         pos = spark.createDataFrame(pos_rows, "run long, _pos long")
         got = {r["run"]: r["value"] for r in ranking.value_at_position(vals, ["run"], "v", pos, F.floor(F.col("_v"))).collect()}
         assert got == {g: sorted(data[g])[p] for g, p in pos_rows}
+
+
+def test_preview_takes_the_first_rows_in_order(spark):
+    df = spark.createDataFrame([(i, 10 - i) for i in range(10)], "a int, _row_order int")
+    assert [r.a for r in profiling.preview(df, "_row_order", 3).collect()] == [9, 8, 7]

@@ -111,3 +111,15 @@ def test_comparison_selects_the_best_f1(spark, sf001):
     assert csv.count() == 4 and "f1" in csv.columns
     reg = spark.read.parquet(f"{out}/registry")
     assert reg.count() == 4 and reg.where(F.col("model_file").isNotNull()).count() == 1
+
+
+def test_feature_table_survives_a_csv_round_trip(spark, features):
+    from riskloom.models.features import read_features, write_features
+
+    table, vocab = features
+    path = tempfile.mkdtemp(prefix="features-") + "/csv"
+    write_features(table, path)
+    back = read_features(spark, path)
+    assert back.columns == table.columns and len(feature_columns(vocab)) == len(table.columns) - 2
+    cast = table.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in back.dtypes])
+    assert back.exceptAll(cast).count() == 0 and cast.exceptAll(back).count() == 0
