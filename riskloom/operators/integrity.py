@@ -186,7 +186,9 @@ DETAIL_FIELDS = [
 def applicant_detail_mismatches(details: DataFrame, first_applications: DataFrame) -> DataFrame:
     """Fields of the app's applicant rows that disagree with the raw file's
     first row for the same ID (null differs from a value, two nulls agree)."""
-    joined = details.join(
+    # Repeated detail rows collapse to their distinct versions before the join.
+    versions = details.select("applicant_id", *[d for d, _ in DETAIL_FIELDS]).distinct()
+    joined = versions.join(
         first_applications.select(F.col("ID").alias("applicant_id"), *[r for _, r in DETAIL_FIELDS]),
         "applicant_id",
     )

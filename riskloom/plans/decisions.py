@@ -55,7 +55,7 @@ def decision_metrics_by_model(spark: SparkSession, root: str) -> DataFrame:
     """Stored decisions judged against the repayment label, per model."""
     scored = PR.decisions_vs_labels(read_table(spark, root, "approval_prediction"),
                                     risk_label(credit_record(spark, root)))
-    return evaluate(scored, "model_id").select(
+    return evaluate(scored, "model_id", weight="n").select(
         F.col("model_id").cast("long"), "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1", "roc_auc")
 
 
