@@ -34,7 +34,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.models.features import KEY, LABEL
+from riskloom.models.features import LABEL
 from riskloom.models.scaling import collect_stats, scaled_name, scaler_stats, scaling_sql
 from riskloom.models.weights import class_weights, with_weight
 

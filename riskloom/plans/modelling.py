@@ -15,8 +15,7 @@ from riskloom.models.bundle import ModelBundle, load_model, save_model
 from riskloom.models import features as FT
 from riskloom.models.features import KEY, LABEL, feature_columns, table_columns
 from riskloom.models.sampling import stratified_split as split_rows
-from riskloom.models.scaling import collect_stats, scaler_stats as stats_of
-from riskloom.models.weights import class_weights, with_weight
+from riskloom.models.scaling import scaler_stats as stats_of
 from riskloom.operators import requests as RQ
 from riskloom.plans.common import applications, credit_record
 from riskloom.plans.decisions import form_levels, requests
@@ -174,10 +173,3 @@ def score_request_batch(spark: SparkSession, root: str, out_path: str | None = N
     scored.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
-
-__all__ = [
-    "feature_table", "prepare_feature_table", "request_feature_rows", "stratified_split", "scaler_stats", "train_logistic", "train_decision_tree",
-    "train_random_forest", "train_boosted_trees", "train_and_select_model", "model_bundle_roundtrip",
-    "score_request_batch", "select_model", "selected_bundle_path", "class_weights", "with_weight",
-    "collect_stats",
-]
