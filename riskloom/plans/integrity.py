@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators import integrity as I
 from riskloom.operators.cleaning import first_by_key
 from riskloom.plans.common import applications
+from riskloom.session import new_work_dir
 from riskloom.sources.tables import read_table
 
 
@@ -26,13 +27,12 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
     return I.orphan_references(app_tables(spark, root))
 
 
-def schema_integrity_report(spark: SparkSession, root: str) -> DataFrame:
-    return I.schema_integrity_report(app_tables(spark, root))
-
-
-def write_integrity_report(spark: SparkSession, root: str, out_path: str) -> DataFrame:
-    """Write the integrity report as a Parquet table and return it as read back."""
-    schema_integrity_report(spark, root).write.mode("overwrite").parquet(out_path)
+def schema_integrity_report(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Violation counts of every declared rule, written as a Parquet table
+    (under the work folder unless ``out_path``) and returned as read back.
+    Violations are reported, never raised."""
+    out_path = out_path or new_work_dir(spark, "integrity") + "/report"
+    I.schema_integrity_report(app_tables(spark, root)).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
 

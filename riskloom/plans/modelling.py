@@ -127,24 +127,37 @@ def select_model(spark: SparkSession, root: str, out_dir: str,
     return comparison, bundle
 
 
-def selected_bundle_path(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> str:
-    """Path of the saved best model for ``root``, training it once per session."""
+def selected_model_dir(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> str:
+    """Folder of the last model selection for ``root`` in this session,
+    training once when there is none."""
     key = (spark.sparkContext.applicationId, root)
     if key not in _SELECTED:
         out = new_work_dir(spark, "model")
         select_model(spark, root, out, settings)
-        _SELECTED[key] = f"{out}/bundle"
+        _SELECTED[key] = out
     return _SELECTED[key]
 
 
+def selected_bundle_path(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> str:
+    """Path of the saved best model for ``root``."""
+    return f"{selected_model_dir(spark, root, settings)}/bundle"
+
+
 def train_and_select_model(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> DataFrame:
     """Comparison of the four classifiers with the selected one flagged."""
     out = new_work_dir(spark, "model")
     comparison, _ = select_model(spark, root, out, settings)
-    _SELECTED[(spark.sparkContext.applicationId, root)] = f"{out}/bundle"
+    _SELECTED[(spark.sparkContext.applicationId, root)] = out
     return comparison.metrics
 
 
+def model_registry(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> DataFrame:
+    """Registry rows of the last model selection: one per trained model with
+    its name, algorithm, accuracy to three places and artifact path (null for
+    models that were not saved)."""
+    return spark.read.parquet(f"{selected_model_dir(spark, root, settings)}/registry")
+
+
 def model_bundle_roundtrip(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> DataFrame:
     """Predictions of the in-memory winner and of its reloaded bundle, per
     labelled applicant; the two must agree on every row."""
