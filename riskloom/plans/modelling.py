@@ -22,7 +22,9 @@ from riskloom.plans.decisions import form_levels, requests
 from riskloom.session import new_work_dir
 from riskloom.sources.csv import write_headered_csv
 
-_SELECTED: dict[tuple[str, str], str] = {}
+# Per (application, tables folder): the folder of the last model selection and
+# the selected model as fitted in this session.
+_SELECTED: dict[tuple[str, str], tuple[str, ModelBundle]] = {}
 
 
 def feature_table(spark: SparkSession, root: str):
@@ -127,17 +129,22 @@ def select_model(spark: SparkSession, root: str, out_dir: str,
     return comparison, bundle
 
 
-def selected_model_dir(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> str:
-    """Folder of the last model selection for ``root`` in this session,
-    training once when there is none."""
+def selection(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> tuple[str, ModelBundle]:
+    """(folder, fitted bundle) of the last model selection for ``root`` in this
+    session, training once when there is none."""
     key = (spark.sparkContext.applicationId, root)
     if key not in _SELECTED:
         out = new_work_dir(spark, "model")
-        select_model(spark, root, out, settings)
-        _SELECTED[key] = out
+        _, bundle = select_model(spark, root, out, settings)
+        _SELECTED[key] = (out, bundle)
     return _SELECTED[key]
 
 
+def selected_model_dir(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> str:
+    """Folder of the last model selection for ``root`` in this session."""
+    return selection(spark, root, settings)[0]
+
+
 def selected_bundle_path(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> str:
     """Path of the saved best model for ``root``."""
     return f"{selected_model_dir(spark, root, settings)}/bundle"
@@ -146,8 +153,8 @@ def selected_bundle_path(spark: SparkSession, root: str, settings: T.ModelSettin
 def train_and_select_model(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> DataFrame:
     """Comparison of the four classifiers with the selected one flagged."""
     out = new_work_dir(spark, "model")
-    comparison, _ = select_model(spark, root, out, settings)
-    _SELECTED[(spark.sparkContext.applicationId, root)] = out
+    comparison, bundle = select_model(spark, root, out, settings)
+    _SELECTED[(spark.sparkContext.applicationId, root)] = (out, bundle)
     return comparison.metrics
 
 
@@ -160,9 +167,9 @@ def model_registry(spark: SparkSession, root: str, settings: T.ModelSettings = T
 
 def model_bundle_roundtrip(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> DataFrame:
     """Predictions of the in-memory winner and of its reloaded bundle, per
-    labelled applicant; the two must agree on every row."""
-    out = new_work_dir(spark, "model")
-    _, bundle = select_model(spark, root, out, settings)
+    labelled applicant; the two must agree on every row.  The session's last
+    selection is used (trained first when there is none)."""
+    out, bundle = selection(spark, root, settings)
     loaded = load_model(spark, f"{out}/bundle")
     table, _, _ = feature_table(spark, root)
     table = table.persist()
