@@ -14,9 +14,9 @@ MLlib's objectives and tree learners are used as they are:
 * the decision tree is grown to MLlib's depth limit (30);
 * boosted trees are first-order gradient boosting with log loss.
 
-Tree learners cache node ids between levels (``cacheNodeIds``), which keeps
-deep trees from being shipped to the executors at every level; the session's
-checkpoint folder bounds that cache's lineage.
+The deep learners (tree and forest) cache node ids between levels
+(``cacheNodeIds``), which keeps deep trees from being shipped to the executors
+at every level; the session's checkpoint folder bounds that cache's lineage.
 """
 
 from __future__ import annotations
@@ -80,11 +80,11 @@ def make_classifier(name: str, settings: ModelSettings, weight_sum: float | None
         )
     if name == TREE:
         return DecisionTreeClassifier(maxDepth=settings.tree_max_depth, maxBins=settings.tree_max_bins,
-                                      impurity="gini", seed=SEED, **common)
+                                      impurity="gini", seed=SEED, cacheNodeIds=True, **common)
     if name == FOREST:
         return RandomForestClassifier(numTrees=settings.forest_trees, maxDepth=settings.forest_max_depth,
                                       maxBins=settings.tree_max_bins, featureSubsetStrategy="sqrt",
-                                      bootstrap=True, impurity="gini", seed=SEED, **common)
+                                      bootstrap=True, impurity="gini", seed=SEED, cacheNodeIds=True, **common)
     if name == BOOSTED:
         return GBTClassifier(maxIter=settings.boost_rounds, maxDepth=settings.boost_depth,
                              stepSize=settings.boost_rate, lossType="logistic", maxBins=settings.tree_max_bins,
@@ -96,21 +96,6 @@ def weight_kind(name: str) -> str:
     return "positive_weight" if name == BOOSTED else "balanced_weight"
 
 
-# Training rows per partition.  Iterative learners run one job per iteration
-# (hundreds for boosting), so partitions are sized by rows, not by the shuffle
-# setting: small training sets get few partitions, large ones many.
-ROWS_PER_PARTITION = 50_000
-
-
-def training_layout(df: DataFrame, n_rows: int) -> DataFrame:
-    """``df`` repartitioned to about one partition per ROWS_PER_PARTITION rows
-    (at most twice the cluster's parallelism) and cached for the iterations."""
-    spark = df.sparkSession
-    cap = max(1, spark.sparkContext.defaultParallelism * 2)
-    parts = max(1, min(cap, -(-n_rows // ROWS_PER_PARTITION)))
-    return df.repartition(parts).persist()
-
-
 def fit_scaled_model(train: DataFrame, features: list[str], name: str, settings: ModelSettings,
                      stats: list[tuple[str, float, float]] | None = None) -> PipelineModel:
     """Fit scaler projection + assembler + classifier on ``train``.
@@ -120,14 +105,12 @@ def fit_scaled_model(train: DataFrame, features: list[str], name: str, settings:
     if stats is None:
         stats = collect_stats(scaler_stats(train, features))
     weights = class_weights(train, LABEL)
-    totals = weights.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col(weight_kind(name))).alias("w")).first()
-    weighted = training_layout(with_weight(train, weights, weight_kind(name)), int(totals["n"] or 0))
+    # The weight total (the logistic penalty's scale) follows from the class counts.
+    totals = weights.agg(F.sum(F.col("n") * F.col(weight_kind(name))).alias("w")).first()
+    weighted = with_weight(train, weights, weight_kind(name))
     stages = [scaler_stage(stats), assembler(len(stats)),
               make_classifier(name, settings, float(totals["w"]) if name == LOGISTIC else None)]
-    try:
-        return Pipeline(stages=stages).fit(weighted)
-    finally:
-        weighted.unpersist()
+    return Pipeline(stages=stages).fit(weighted)
 
 
 def predict(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
