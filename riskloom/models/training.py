@@ -48,7 +48,7 @@ MODEL_NAMES = [LOGISTIC, TREE, FOREST, BOOSTED]
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Reference-like defaults; callers may pass smaller, stated settings."""
+    """Full-size defaults; callers may pass smaller, stated settings."""
 
     logistic_max_iter: int = 1000
     logistic_tol: float = 1e-10

@@ -1,6 +1,6 @@
 """Feature table, split, scaling, training, selection and batch scoring.
 
-Training settings default to the reference-like values in ``ModelSettings``.
+Training settings default to the full model sizes in ``ModelSettings``.
 The selected model is saved once per session and tables folder as a bundle
 under the session's checkpoint folder; scoring jobs load that bundle.
 """
