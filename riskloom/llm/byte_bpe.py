@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.llm.tokens import PieceCache
+from riskloom.llm.tokens import BATCH_ROWS, PieceCache, little_endian
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 16
@@ -105,7 +105,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 @lru_cache(maxsize=2)
 def _coder(path: str) -> tuple[ByteBpe, PieceCache]:
     bpe = ByteBpe(read_ranks(path))
-    return bpe, PieceCache(lambda new: map(bpe.encode, new))
+    return bpe, PieceCache(lambda new: (little_endian(bpe.encode(piece)) for piece in new))
 
 
 def encode(text: Column, ranks_path: str) -> Column:
@@ -115,7 +115,8 @@ def encode(text: Column, ranks_path: str) -> Column:
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         _, cache = _coder(ranks_path)
         for batch in texts:
-            yield pd.Series([np.frombuffer(cache.encode(x), "<u4").astype("i4") for x in batch], dtype=object)
+            ids = (x for i in range(0, len(batch), BATCH_ROWS) for x in cache.encode_all(batch.iloc[i:i + BATCH_ROWS].tolist()))
+            yield pd.Series([np.frombuffer(x, "<i4") for x in ids], index=batch.index, dtype=object)
 
     return ids(text.cast("string"))
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 ID_BYTES = 4
 #: A worker forgets its pieces after this many characters, which bounds its memory.
@@ -28,40 +29,77 @@ REMEMBERED_CHARS = 6_000_000
 BATCH_ROWS = 500
 
 _CUT = re.compile(r"(?<=\S)(?= )")
+_WHITE_THEN_SPACE = re.compile(r"\s ")
 
 
 class PieceCache:
-    """Encodes texts piece by piece; ``encode_new`` gets the pieces not seen before."""
+    """Encodes texts piece by piece; ``encode_new`` gets the pieces not seen before.
 
-    def __init__(self, encode_new: Callable[[list[str]], Iterable[list[int]]]):
+    Nearly all pieces are a space and a word.  They are kept under the word alone,
+    which is what a plain split at spaces gives; other pieces have a space in
+    front of their key.
+    """
+
+    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]]):
         self._encode_new = encode_new
         self._known: dict[str, bytes] = {}
         self._chars = 0
 
-    def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        pieces = _CUT.split(text)
-        new = list(set(pieces).difference(self._known))
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        if self._chars > REMEMBERED_CHARS:
+            self._known, self._chars = {}, 0
+        keys = [_keys(text) if text else [] for text in texts]
+        found = [list(map(self._known.get, own)) for own in keys]
+        new = list({k: None for own, ids in zip(keys, found) if None in ids for k, x in zip(own, ids) if x is None})
         if new:
-            if self._chars > REMEMBERED_CHARS:
-                self._known, self._chars = {}, 0
-                new = list(set(pieces))
-            for piece, ids in zip(new, self._encode_new(new)):
-                self._known[piece] = np.asarray(ids, "<u4").tobytes()
-                self._chars += len(piece)
-        return b"".join(map(self._known.__getitem__, pieces))
+            self._known.update(zip(new, self._encode_new([k[1:] if k[:1] == " " else f" {k}" for k in new])))
+            self._chars += sum(map(len, new))
+        return [b"".join(map(self._known.__getitem__, own) if None in ids else ids) for own, ids in zip(keys, found)]
+
+    def encode(self, text: str | None) -> bytes:
+        return self.encode_all([text])[0]
+
+
+def _keys(text: str) -> list[str]:
+    if _WHITE_THEN_SPACE.search(text):
+        return [f" {piece}" for piece in _CUT.split(text)]
+    first, *words = text.split(" ")
+    return [f" {first}", *words]
+
+
+def little_endian(ids: Iterable[int]) -> bytes:
+    return np.fromiter(ids, "<u4").tobytes()
+
+
+def _encoder(tokenizer: Tokenizer, together: int = 500) -> Callable[[list[str]], list[bytes]]:
+    """Encodes many short pieces as one text, with a mark after each to tell their ids apart."""
+    mark = " \0"
+    mark_ids = tokenizer.encode(mark, add_special_tokens=False).ids
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        found: dict[str, bytes] = {}
+        joined = [p for p in pieces if p[0:1] == " " and "\0" not in p and not p[-1].isspace()]
+        groups = [joined[i:i + together] for i in range(0, len(joined), together)]
+        for group, encoded in zip(groups, tokenizer.encode_batch_fast([mark.join([*group, ""]) for group in groups], add_special_tokens=False)):
+            ids = np.array(encoded.ids, "<u4")
+            data, start = ids.tobytes(), 0
+            for piece, end in zip(group, np.flatnonzero(ids == mark_ids[-1]).tolist()):
+                found[piece] = data[ID_BYTES * start:ID_BYTES * (end + 1 - len(mark_ids))]
+                start = end + 1
+        alone = [p for p in pieces if p not in found]
+        found.update((p, little_endian(e.ids)) for p, e in zip(alone, tokenizer.encode_batch_fast(alone, add_special_tokens=False)))
+        return [found[p] for p in pieces]
+
+    return encode
 
 
 @lru_cache(maxsize=2)
 def tokenizer_cache(path: str) -> PieceCache:
     """A cache over a ``tokenizers`` JSON file; special tokens in a text are ordinary text."""
-    from tokenizers import Tokenizer
-
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return PieceCache(lambda new: (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)))
+    return PieceCache(_encoder(tokenizer))
 
 
 def n_tokens(token_ids: Column) -> Column:
@@ -81,7 +119,7 @@ def ordered_ids(tokenizer_path: str, end_id: int) -> Callable[[Iterator[pa.Recor
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_ROWS):
                 some = batch.slice(at, BATCH_ROWS)
-                ids = [cache.encode(text) + end for text in some.column(1).to_pylist()]
+                ids = [x + end for x in cache.encode_all(some.column(1).to_pylist())]
                 ends = start + np.cumsum([len(x) // ID_BYTES for x in ids], dtype="i8")
                 starts = np.concatenate(([start], ends[:-1]))
                 start = int(ends[-1])
