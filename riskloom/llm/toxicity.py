@@ -70,8 +70,8 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     place = np.full(CODES**3, len(used))
     place[used] = np.arange(len(used))
     values = np.zeros((len(words), len(landmarks)), "f4")
-    for at in range(0, len(words), 1000):
-        owner, feature, weight = subsequences(words[at:at + 1000])
+    for at in range(0, len(words), 500):
+        owner, feature, weight = subsequences(words[at:at + 500])
         order = np.argsort(owner, kind="stable")
         owner, rows = owner[order], table[place[feature[order]]] * weight[order, None].astype("f4")
         if len(owner):
@@ -88,14 +88,18 @@ def train_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, landma
     chosen = [words[i] for i in dict.fromkeys([*order[:2 * landmarks // 3], *order[:: max(1, len(order) // (landmarks // 3))]])]
     values, vectors = np.linalg.eigh(kernel(chosen, chosen).astype("f8"))
     whiten = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    x = np.hstack((kernel(words, chosen) @ whiten, np.ones((len(words), 1))))
+    x = np.hstack((kernel(words, chosen) @ whiten.astype("f4"), np.ones((len(words), 1), "f4")))
     # Each word stands for its sentences of both kinds; squared hinge loss, Newton steps on those within the margin.
-    rows, label, weight = np.vstack((x, x)), np.repeat([1.0, -1.0], len(words)), np.sqrt(np.concatenate((toxic, clean)))
+    toxic, clean = np.sqrt(toxic), np.sqrt(clean)
     v = np.zeros(x.shape[1])
     for _ in range(rounds):
-        near = (label * (rows @ v) < 1) & (weight > 0)
-        scaled = rows[near] * weight[near, None]
-        v = np.linalg.solve(scaled.T @ rows[near] + penalty * np.eye(len(v)), scaled.T @ label[near])
+        value = x @ v
+        yes, no = toxic * (value < 1), clean * (value > -1)
+        square = penalty * np.eye(len(v))
+        for at in range(0, len(x), 4000):
+            part = x[at:at + 4000]
+            square += (part * (yes + no)[at:at + 4000, None].astype("f4")).T @ part
+        v = np.linalg.solve(square, x.T @ (yes - no))
     owner, feature, strength = subsequences(chosen)
     return np.bincount(feature, strength * (whiten @ v[:-1])[owner], CODES**3), float(v[-1])
 
