@@ -39,7 +39,7 @@ def measures(text: Column) -> Column:
     """Struct of the words of a text and its counts; a null text has none."""
     text = F.coalesce(text.cast("string"), F.lit(""))
     return F.struct(
-        F.filter(F.split(text, WHITE), lambda w: w != "").alias("words"), F.length(text).alias("chars"),
+        F.array_remove(F.split(text, WHITE), "").alias("words"), F.length(text).alias("chars"),
         F.length(F.regexp_replace(text, WHITE, "")).alias("word_chars"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
         *(F.regexp_count(text, F.lit(pattern)).alias(name) for name, pattern in CLASSES.items()))
@@ -127,9 +127,8 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules(), text_col: str =
     measured = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), measures(docs[text_col]).alias("_m"), F.coalesce(docs[lang_col].cast("string"), F.lit("")).alias("_lang"))
     joined = measured.join(F.broadcast(known), "_lang", "left")
     m, words = F.col("_m"), F.col("_m.words")
-    hits = F.filter(words, lambda w: F.array_contains("_common", w))
-    counts = _bound(hits, lambda own: F.concat(
-        F.transform("_common", lambda c: F.size(F.filter(own, lambda w: w == c))), F.array(F.size(words) - F.size(own))))
+    hits = F.transform("_common", lambda c: F.size(words) - F.size(F.array_remove(words, c)))
+    counts = _bound(hits, lambda own: F.concat(own, F.array(F.size(words) - F.aggregate(own, F.lit(0), lambda a, n: a + n))))
     found = joined.withColumn("_q", F.struct(
         F.size(words).cast("long").alias("n_words"), m["word_chars"].cast("long").alias("word_chars"), m["symbol"].cast("long").alias("n_symbols"),
         (F.size(m["lines"]) - F.size(F.array_distinct(m["lines"]))).cast("long").alias("n_dup_lines"), repeated_words(words).cast("long").alias("n_repeat_words"),
