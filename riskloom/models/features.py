@@ -28,9 +28,6 @@ DERIVED_COLUMNS = ["AGE_YEARS", "EMPLOYED_YEARS"]
 LABEL = "TARGET"
 KEY = "ID"
 
-# A schema with more dummy columns than this is refused rather than planned.
-MAX_DUMMIES = 10_000
-
 
 def categorical_levels(df: DataFrame) -> DataFrame:
     """(column_name, level): categorical values, a missing occupation as 'Unknown'."""
@@ -63,8 +60,6 @@ class Vocabulary:
     @classmethod
     def collect(cls, vocab: DataFrame) -> "Vocabulary":
         rows = vocab.where(F.col("position") > 1).select("column_name", "level", "position").collect()
-        if len(rows) > MAX_DUMMIES:
-            raise ValueError(f"{len(rows)} dummy columns exceed the schema limit of {MAX_DUMMIES}")
         levels: dict[str, list[str]] = {c: [] for c in CATEGORICAL_COLUMNS}
         for r in sorted(rows, key=lambda r: (r["column_name"], r["position"])):
             levels[r["column_name"]].append(r["level"])

@@ -55,7 +55,7 @@ class ModelSettings:
     tree_max_depth: int = 30
     tree_max_bins: int = 256
     forest_trees: int = 100
-    forest_max_depth: int = 30
+    forest_max_depth: int = 6
     boost_rounds: int = 100
     boost_depth: int = 6
     boost_rate: float = 0.3

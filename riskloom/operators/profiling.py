@@ -100,7 +100,7 @@ def category_counts(df: DataFrame, columns: Sequence[str], order: str) -> DataFr
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample std (null for one value), min, exact quartiles with
     linear interpolation, max -- per column over its non-null values."""
-    longf = _long(df, columns).where(F.col("value").isNotNull())
+    longf = _long(df, columns)
     stats = longf.groupBy("column_name").agg(
         F.count("value").cast("long").alias("count"),
         F.avg("value").alias("mean"),

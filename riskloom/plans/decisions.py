@@ -12,7 +12,7 @@ from riskloom.operators import predictions as PR
 from riskloom.operators import requests as RQ
 from riskloom.operators.labels import risk_label
 from riskloom.plans.common import applications, credit_record
-from riskloom.session import new_work_dir
+from riskloom.session import checkpoint_root, new_work_dir
 from riskloom.sources.tables import read_table
 
 # Load time used for stored decisions without a date (UTC).
@@ -31,7 +31,9 @@ def requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def form_levels(spark: SparkSession, root: str) -> DataFrame:
-    return RQ.form_levels(applications(spark, root, False))
+    """The accepted values of the closed-list fields, read from the applicants once."""
+    checkpoint_root(spark)  # names the folder if the session has none yet
+    return RQ.form_levels(applications(spark, root, False)).checkpoint()
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -87,17 +89,22 @@ def append_decisions(spark: SparkSession, store_path: str, candidates: DataFrame
         "prediction_id", "applicant_id", F.lit(model_id).cast("long").alias("model_id"),
         "approval_result", "risk_category", when.alias("prediction_date"),
     )
+    checkpoint_root(spark)  # names the folder if the session has none yet
     rows = rows.checkpoint(eager=True)
     rows.select(*stored.columns).write.mode("append").parquet(store_path)
     return rows
 
 
 def upsert_approval_predictions(spark: SparkSession, root: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Merge the stored decisions, as an incoming batch, into an empty store."""
+    """Merge the stored decisions, as an incoming batch, into an empty store.
+
+    Rejected rows go to a table beside the store.
+    """
     store_path = new_work_dir(spark, "prediction-store") + "/store"
     batch = read_table(spark, root, "approval_prediction")
     batch.limit(0).write.mode("overwrite").parquet(store_path)
-    merged, _rejected = merge_decisions(spark, batch, store_path, load_time)
+    merged, rejected = merge_decisions(spark, batch, store_path, load_time)
+    rejected.write.parquet(f"{store_path}-rejected")
     return merged
 
 

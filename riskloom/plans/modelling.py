@@ -132,7 +132,7 @@ def select_model(spark: SparkSession, root: str, out_dir: str,
 def selection(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> tuple[str, ModelBundle]:
     """(folder, fitted bundle) of the last model selection for ``root`` in this
     session, training once when there is none."""
-    key = (spark.sparkContext.applicationId, root)
+    key = (spark.sparkContext.applicationId, root, settings)
     if key not in _SELECTED:
         out = new_work_dir(spark, "model")
         _, bundle = select_model(spark, root, out, settings)
@@ -154,7 +154,7 @@ def train_and_select_model(spark: SparkSession, root: str, settings: T.ModelSett
     """Comparison of the four classifiers with the selected one flagged."""
     out = new_work_dir(spark, "model")
     comparison, bundle = select_model(spark, root, out, settings)
-    _SELECTED[(spark.sparkContext.applicationId, root)] = (out, bundle)
+    _SELECTED[(spark.sparkContext.applicationId, root, settings)] = (out, bundle)
     return comparison.metrics
 
 

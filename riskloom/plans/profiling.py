@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators import profiling as P
 from riskloom.operators.sketches import approx_distinct, approx_quantiles
 from riskloom.plans.common import applications, credit_record
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import ORDER_COL, read_table
 
 # Income percentiles reported by the approximate quantile job.
 INCOME_PERCENTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -26,6 +26,13 @@ def table_shapes(spark: SparkSession, root: str) -> DataFrame:
         P.table_shape(credit_record(spark, root), "credit_record"))
 
 
+def preview_applications(spark: SparkSession, root: str) -> DataFrame:
+    """The first five rows of the applicant file, numbered in file order."""
+    first = P.preview(read_table(spark, root, "application_record", file_order=True), ORDER_COL)
+    position = F.row_number().over(Window.orderBy(ORDER_COL)).cast("int")  # over five rows
+    return first.select(position.alias("position"), *[c for c in first.columns if c != ORDER_COL])
+
+
 def schema_info(spark: SparkSession, root: str) -> DataFrame:
     return P.schema_info(applications(spark, root, False))
 
