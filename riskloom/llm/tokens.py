@@ -1,8 +1,9 @@
 """Token ids of whole texts, with repeated words encoded once per worker.
 
-Byte-level and word-level BPE tokenizers never merge across a space that
-follows a visible character.  A text is therefore cut at such spaces, and each
-distinct piece is encoded once and remembered.  Ids are little-endian unsigned
+Byte-level and word-level BPE tokenizers never merge a visible character with a
+space after it.  A text is therefore cut at such spaces, and each distinct piece
+is encoded once and remembered.  Pieces with marks, digits or a line end beside a
+word are put together from parts, so that the word is not encoded again.  Ids are little-endian unsigned
 32-bit integers in a binary column, the usual layout of token files, so that a
 slice of ids is a ``substring`` and a checksum is a ``crc32`` of the column.
 """
@@ -13,6 +14,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +25,17 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 #: A worker forgets its pieces after this many characters, which bounds its memory.
-REMEMBERED_CHARS = 6_000_000
+REMEMBERED_CHARS = 12_000_000
 
 #: Rows whose ids are held at once.
 BATCH_ROWS = 500
 
 _CUT = re.compile(r"(?<=\S)(?= )")
-_WHITE_THEN_SPACE = re.compile(r"\s ")
+#: Latin letters that stay single letters in lower case.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]+"
+_WORD = re.compile(f" {_LETTERS}")
+#: Runs that every tokenizer here keeps apart; apostrophes are left out for their contractions.
+_PART = re.compile(rf"{_LETTERS}|[0-9]+|[!-&(-/:-@[-`{{-~]+|\n")
 
 
 class PieceCache:
@@ -52,8 +58,12 @@ class PieceCache:
         found = [list(map(self._known.get, own)) for own in keys]
         new = list({k: None for own, ids in zip(keys, found) if None in ids for k, x in zip(own, ids) if x is None})
         if new:
-            self._known.update(zip(new, self._encode_new([k[1:] if k[:1] == " " else f" {k}" for k in new])))
-            self._chars += sum(map(len, new))
+            parts = {key: _parts(key) for key in new if not key.isalpha()}
+            wanted = chain((key for key in new if key not in parts), chain.from_iterable(parts.values()))
+            unseen = [part for part in dict.fromkeys(wanted) if part not in self._known]
+            self._known.update(zip(unseen, self._encode_new([k[1:] if k[:1] == " " else f" {k}" for k in unseen])))
+            self._known.update((key, b"".join(map(self._known.__getitem__, own))) for key, own in parts.items())
+            self._chars += sum(map(len, new)) + sum(map(len, unseen))
         return [b"".join(map(self._known.__getitem__, own) if None in ids else ids) for own, ids in zip(keys, found)]
 
     def encode(self, text: str | None) -> bytes:
@@ -61,31 +71,37 @@ class PieceCache:
 
 
 def _keys(text: str) -> list[str]:
-    if _WHITE_THEN_SPACE.search(text):
+    if "  " in text:
         return [f" {piece}" for piece in _CUT.split(text)]
     first, *words = text.split(" ")
     return [f" {first}", *words]
 
 
+def _parts(key: str) -> list[str]:
+    """Keys of the parts that a piece can be put together from; the key itself if there are none."""
+    spaced = key[:1] != " "
+    first, *others = _PART.findall(key) or [""]
+    if not others or "\n\n" in key or len(first) + sum(map(len, others)) + (not spaced) != len(key):
+        return [key]
+    return [first if spaced else f" {first}", *(f" {part}" for part in others)]
+
+
 def little_endian(ids: Iterable[int]) -> bytes:
     return np.fromiter(ids, "<u4").tobytes()
 
 
 def _encoder(tokenizer: Tokenizer, together: int = 500) -> Callable[[list[str]], list[bytes]]:
-    """Encodes many short pieces as one text, with a mark after each to tell their ids apart."""
-    mark = " \0"
-    mark_ids = tokenizer.encode(mark, add_special_tokens=False).ids
+    """Encodes many words as one text, which the tokenizer itself takes apart again."""
 
     def encode(pieces: list[str]) -> list[bytes]:
         found: dict[str, bytes] = {}
-        joined = [p for p in pieces if p[0:1] == " " and "\0" not in p and not p[-1].isspace()]
-        groups = [joined[i:i + together] for i in range(0, len(joined), together)]
-        for group, encoded in zip(groups, tokenizer.encode_batch_fast([mark.join([*group, ""]) for group in groups], add_special_tokens=False)):
-            ids = np.array(encoded.ids, "<u4")
-            data, start = ids.tobytes(), 0
-            for piece, end in zip(group, np.flatnonzero(ids == mark_ids[-1]).tolist()):
-                found[piece] = data[ID_BYTES * start:ID_BYTES * (end + 1 - len(mark_ids))]
-                start = end + 1
+        words = [p for p in pieces if _WORD.fullmatch(p)]
+        groups = [words[i:i + together] for i in range(0, len(words), together)]
+        for group, encoded in zip(groups, tokenizer.encode_batch(["".join(group) for group in groups], add_special_tokens=False)):
+            data = little_endian(encoded.ids)
+            ends = (ID_BYTES * (np.flatnonzero(np.diff(encoded.word_ids, append=-1)) + 1)).tolist()
+            if len(ends) == len(group):
+                found.update((word, data[start:end]) for word, start, end in zip(group, [0, *ends], ends))
         alone = [p for p in pieces if p not in found]
         found.update((p, little_endian(e.ids)) for p, e in zip(alone, tokenizer.encode_batch_fast(alone, add_special_tokens=False)))
         return [found[p] for p in pieces]
