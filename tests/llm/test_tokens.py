@@ -37,6 +37,18 @@ def test_cached_pieces_give_the_tokenizers_ids(path):
         assert np.frombuffer(tokenizer_cache(path).encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("path", [WORDS, BYTES])
+def test_pieces_of_many_texts_are_put_together_from_parts(path):
+    """Words beside marks, digits, line ends, accents and contractions, all new to the cache at once."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(" \n\t'.,-_$s1aÉé\u0301İßT中²Ωre", k=rng.randint(0, 14))) for _ in range(5000)]
+    tokenizer_cache.cache_clear()
+    ids = [np.frombuffer(x, "<u4").tolist() for x in tokenizer_cache(path).encode_all(texts)]
+    assert ids == [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_tree_of_joins_equals_plain_encoding():
     ranks = byte_bpe.read_ranks(RANKS)
     plain = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
