@@ -1,135 +1,159 @@
-"""Removal of passages that repeat earlier lines, found by winnowing.
-
-Lines with words are hashed in their order.  A gram is the shortest run of lines
-that ends at a given line and has ``noise_words`` words.  Out of every shortest
-run with ``sure_words`` words the gram with the smallest hash is selected, so two
-documents that share such a run always share a selected gram, and no repeat that
-long goes unseen.
-
-Each selected gram is joined to its first position in the corpus, and the match
-is extended line by line both ways.  Selected grams lie close together, so the
-lines around each that can matter are few and travel with it.  The later run is
-deleted; what it repeats stays where it came first.
+"""Removal of passages that repeat earlier text, found by winnowing over words.
+
+A gram is a run of ``noise_words`` words.  Out of every run of ``sure_words`` words
+the gram with the smallest hash is selected, so two documents that share such a run
+always share a selected gram, and no repeat that long goes unseen, wherever in its
+lines it begins and ends.
+
+Each selected gram that occurs again is joined to its first position in the corpus,
+with the words around it there, and the match is extended word by word both ways.
+The later words are deleted; what they repeat stays where it came first.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.storage import stored
 
-GRAMS = "gram long, start int, stop int, before array<long>, after array<long>"
-
-
-def worded_lines(text: str) -> tuple[list[int], list[int], list[int]]:
-    """Number, hash and word count of every line that has a word; spacing makes no difference."""
-    split = [(i, words) for i, line in enumerate(text.split("\n")) if (words := line.split())]
-    return [i for i, _ in split], [xxhash.xxh64_intdigest(" ".join(w)) for _, w in split], [len(w) for _, w in split]
-
-
-def _starts(before: list[int], least: int) -> list[int]:
-    """For each line the start of the shortest run that ends there with ``least`` words; -1: there is none."""
-    starts, s = [], 0
-    for i in range(len(before) - 1):
-        while before[i + 1] - before[s + 1] >= least and s < i:
-            s += 1
-        starts.append(s if before[i + 1] - before[s] >= least else -1)
-    return starts
-
-
-def selected_grams(text: str, noise_words: int, sure_words: int) -> list[tuple[int, int, int, list[int], list[int]]]:
-    """Hash, first and last line, and the hashes of the lines before (nearest first) and after."""
-    _, hashes, words = worded_lines(text)
-    before = [0, *np.cumsum(words).tolist()]
-    gram_starts, run_starts = _starts(before, noise_words), _starts(before, sure_words)
-    data = np.array(hashes, "<u8").tobytes()
-    grams = [xxhash.xxh64_intdigest(data[8 * s:8 * i + 8]) if s >= 0 else 0 for i, s in enumerate(gram_starts)]
-    chosen = {}
-    for i, run in enumerate(run_starts):
-        if run >= 0:
-            j = best = i
-            while j >= run and gram_starts[j] >= run:
-                best = j if grams[j] < grams[best] else best
-                j -= 1
-            chosen[best] = None
-    found = []
-    for i in chosen:
-        s = low = gram_starts[i]
-        while low > 0 and before[s] - before[low] < sure_words:
-            low -= 1
-        high = i + 1
-        while high < len(hashes) and before[high] - before[i + 1] < sure_words:
-            high += 1
-        found.append((grams[i], s, i, hashes[low:s][::-1], hashes[i + 1:high]))
-    return found
-
-
-def _shared(a: Column, b: Column) -> Column:
-    """Length of the common start of two arrays."""
-    differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), F.lit(False))
-    return F.when(differs > 0, differs - 1).otherwise(F.size(a)).cast("int")
-
-
-def _without(text: Column, runs: Column) -> Column:
-    """``text`` without runs of worded lines, and ``removed``, the number of lines that went."""
+#: Odd factor of the polynomial that makes one hash of a gram's word hashes.
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_WORD = re.compile(r"\s*\S+(?:\s+$)?")
+
+
+def selected_grams(hashes: np.ndarray, noise_words: int, sure_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first words of the selected grams of a text, from the hashes of its words."""
+    n, window = len(hashes) - noise_words + 1, sure_words - noise_words + 1
+    if n < window:
+        return np.zeros(0, "u8"), np.zeros(0, "i8")
+    grams = np.zeros(n, "u8")
+    for i in range(noise_words):
+        grams = grams * FACTOR + hashes[i:i + n]
+    smallest = np.arange(window - 1, n) - np.lib.stride_tricks.sliding_window_view(grams, window)[:, ::-1].argmin(axis=1)
+    chosen = np.unique(smallest)
+    tied = grams[chosen[1:]][grams[chosen[1:]] == grams[chosen[:-1]]]
+    if len(tied):
+        # Text that goes round in circles: its first two rounds, then one gram in every run instead of one at every word.
+        spaced = [smallest[0]]
+        for i, at in enumerate(smallest):
+            if spaced[-1] < i or grams[at] != grams[spaced[-1]]:
+                spaced.append(at)
+        order = np.argsort(grams, kind="stable")
+        early = np.delete(order, np.flatnonzero(grams[order[2:]] == grams[order[:-2]]) + 2)
+        chosen = np.union1d(spaced, early[np.isin(grams[early], tied)])
+    return grams[chosen], chosen
+
+
+def _shared(a: list[str], b: list[str]) -> int:
+    """Length of the common start of two lists."""
+    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+
+def without_words(text: str, gone: bytearray) -> tuple[str, int]:
+    """``text`` without the marked words, and the number of lines that lost any; a line that loses all goes."""
+    kept, at, changed = [], 0, 0
+    for line in text.split("\n"):
+        n = len(line.split())
+        lost = gone.count(1, at, at + n)
+        changed += lost > 0
+        if n == 0 and 0 < at < len(gone) and gone[at - 1] and gone[at]:
+            continue
+        if lost == 0:
+            kept.append(line)
+        elif lost < n:
+            rest = "".join(word for i, word in enumerate(_WORD.findall(line), at) if not gone[i])
+            kept.append(rest.lstrip() if gone[at] else rest)
+        at += n
+    return "\n".join(kept), changed
+
+
+def _surroundings(text: Column, grams: Column, noise_words: int, reach: int) -> Column:
+    """For each gram of a text its hash and up to ``reach`` words before and after it."""
+
+    @F.pandas_udf("array<struct<gram: long, before: string, after: string>>")
+    def found(texts: pd.Series, all_grams: pd.Series) -> pd.Series:
+        rows = []
+        for own, grams in zip(texts, all_grams):
+            words = own.split()
+            rows.append([{"gram": g["gram"], "before": " ".join(words[max(0, g["start"] - reach):g["start"]]),
+                          "after": " ".join(words[g["start"] + noise_words:][:reach])} for g in grams])
+        return pd.Series(rows)
+
+    return found(text, grams)
+
+
+def _without(text: Column, repeats: Column, noise_words: int) -> Column:
+    """``text`` without its repeats, and ``removed``, the number of lines that lost words."""
 
     @F.pandas_udf("text string, removed int")
-    def cleaned(texts: pd.Series, all_runs: pd.Series) -> pd.DataFrame:
+    def cleaned(texts: pd.Series, all_repeats: pd.Series) -> pd.DataFrame:
         rows = []
-        for own, runs in zip(texts, all_runs):
-            if own is None or runs is None:
+        for own, repeats in zip(texts, all_repeats):
+            if own is None or repeats is None:
                 rows.append((None, 0))
                 continue
-            numbers, lines, gone = worded_lines(own)[0], own.split("\n"), set()
-            for run in runs:
-                gone.update(range(numbers[run["start"]], numbers[run["stop"]] + 1))
-            rows.append(("\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone)))
+            words = own.split()
+            gone = bytearray(len(words))
+            for repeat in repeats:
+                before, after = repeat["before"].split(), repeat["after"].split()
+                start, stop = repeat["start"], repeat["start"] + noise_words
+                low = start - _shared(words[max(0, start - len(before)):start][::-1], before[::-1])
+                high = stop + _shared(words[stop:stop + len(after)], after)
+                gone[low:high] = b"\1" * (high - low)
+            rows.append(without_words(own, gone))
         return pd.DataFrame(rows, columns=["text", "removed"])
 
-    return cleaned(text, runs)
+    return cleaned(text, repeats)
 
 
 def delete_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", noise_words: int = 25, sure_words: int = 50) -> DataFrame:
     """All rows and columns of ``docs`` with repeats deleted from the text, and ``removed_lines``.
 
-    Every run of whole lines with ``sure_words`` words or more that occurs
-    earlier, in this document or in one with a smaller id, loses its later copy
-    at least in part; no repeat under ``noise_words`` words is touched.  A text
-    that repeats altogether becomes empty.  Null and empty texts stay as they
-    are, null ids come first, and rows with the same id and text count as one.
+    Every run of ``sure_words`` words or more that occurs earlier, in this document
+    or in one with a smaller id, loses its later copy; up to ``noise_words`` words
+    can stay at an end that the first copy of the words beside it does not have.
+    No repeat under ``noise_words`` words is touched, and spacing makes no
+    difference.  ``removed_lines`` counts the lines that lost words.  A text that
+    repeats altogether becomes empty.  Null and empty texts stay as they are, null
+    ids come first, and rows with the same id and text count as one.
     """
     names = docs.columns
     keyed = docs.select(F.struct(*(docs[c] for c in names)).alias("row"), F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("copy"), F.col(text_col).alias("text"))
     id_type = keyed.schema["id"].dataType.simpleString()
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signed = lambda values: np.array(values, "u8").view("i8").tolist()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
-                rows = [(i, *gram) for i, text in enumerate(some.column(2).to_pylist()) if text for gram in selected_grams(text, noise_words, sure_words)]
-                owner, hashes, start, stop, before, after = map(list, zip(*rows)) if rows else ([],) * 6
-                owner = pa.array(owner, pa.int64())
+                split = [(text or "").split() for text in some.column(2).to_pylist()]
+                hashes = pd.util.hash_array(np.array([w for words in split for w in words], object), categorize=False)
+                ends = np.cumsum([len(words) for words in split])
+                found = [selected_grams(hashes[end - len(words):end], noise_words, sure_words) for words, end in zip(split, ends)]
+                owner = pa.array(np.repeat(np.arange(len(found)), [len(starts) for _, starts in found]))
                 yield pa.RecordBatch.from_arrays(
-                    [some.column(0).take(owner), some.column(1).take(owner), pa.array(signed(hashes), pa.int64()), pa.array(start, pa.int32()), pa.array(stop, pa.int32()),
-                     *(pa.array([signed(x) for x in context], pa.list_(pa.int64())) for context in (before, after))],
-                    names=["id", "copy", "gram", "start", "stop", "before", "after"])
-
-    found = stored(keyed.select("id", "copy", "text").mapInArrow(grams, f"id {id_type}, copy long, {GRAMS}"), "line-grams")
-    place = F.struct("id", "copy", "start", "before", "after")
-    first = stored(found.groupBy("gram").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").select("gram", "first"), "first-grams")
-    later = found.join(first, "gram").filter(~F.struct("id", "copy", "start").eqNullSafe(F.struct("first.id", "first.copy", "first.start")))
-    run = F.struct((F.col("start") - _shared(F.col("before"), F.col("first.before"))).alias("start"),
-                   (F.col("stop") + _shared(F.col("after"), F.col("first.after"))).alias("stop"))
-    runs = later.select(F.col("id").alias("run_id"), F.col("copy").alias("run_copy"), run.alias("run")).groupBy("run_id", "run_copy").agg(F.collect_set("run").alias("runs"))
-    joined = keyed.join(runs, keyed.id.eqNullSafe(runs.run_id) & (keyed.copy == runs.run_copy), "left")
-    cleaned = joined.select("row", "text", _without(F.when(F.col("runs").isNotNull(), F.col("text")), F.col("runs")).alias("cleaned"))
-    return cleaned.select(*((F.coalesce("cleaned.text", "text") if c == text_col else F.col("row").getField(c)).alias(c) for c in names),
+                    [some.column(0).take(owner), some.column(1).take(owner), pa.array(np.concatenate([g for g, _ in found]).view("i8")),
+                     pa.array(np.concatenate([s for _, s in found]).astype("i4"))], names=["id", "copy", "gram", "start"])
+
+    def with_texts(grouped: DataFrame, how: str) -> DataFrame:
+        grouped = grouped.withColumnsRenamed({"id": "own_id", "copy": "own_copy"})
+        return keyed.join(grouped, keyed.id.eqNullSafe(grouped.own_id) & (keyed.copy == grouped.own_copy), how)
+
+    found = stored(keyed.select("id", "copy", "text").mapInArrow(grams, f"id {id_type}, copy long, gram long, start int"), "word-grams")
+    first = found.groupBy("gram").agg(F.min(F.struct("id", "copy", "start")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    first = stored(first.select("gram", "first"), "first-grams")
+    asked = first.groupBy("first.id", "first.copy").agg(F.collect_list(F.struct("gram", "first.start")).alias("grams"))
+    around = with_texts(asked, "inner").select(F.explode(_surroundings(F.col("text"), F.col("grams"), noise_words, sure_words)).alias("a")).select("a.*")
+    around = stored(around.dropDuplicates(["gram"]).join(first, "gram"), "gram-surroundings")
+    later = found.join(around, "gram").filter(~F.struct("id", "copy", "start").eqNullSafe(F.col("first")))
+    repeats = later.groupBy("id", "copy").agg(F.collect_set(F.struct("start", "before", "after")).alias("repeats"))
+    text = F.col("row").getField(text_col)  # the shuffle carries each text once
+    cleaned = with_texts(repeats, "left").select("row", _without(F.when(F.col("repeats").isNotNull(), text), F.col("repeats"), noise_words).alias("cleaned"))
+    return cleaned.select(*((F.coalesce("cleaned.text", text) if c == text_col else F.col("row").getField(c)).alias(c) for c in names),
                           F.col("cleaned.removed").alias("removed_lines"))

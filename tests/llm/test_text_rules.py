@@ -42,6 +42,16 @@ def test_no_long_repeat_is_left(spark):
     assert {line for _, text in docs for line in text.split("\n")} == {line for text in cleaned.values() for line in text.split("\n") if line}
 
 
+def test_passages_inside_lines_go(spark):
+    rng = random.Random(5)
+    passage, own = sentence(rng, 60), [sentence(rng, 30) for _ in range(4)]
+    # Made-up lines that differ around the same passage, once broken over two lines.
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]}  {passage} {own[3]}\nend", f"{own[3]} {passage.replace(' ', chr(10), 1)} {own[0]}"]
+    found = line_dedup.delete_repeated_runs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [texts[0], f"{own[2]} {own[3]}\nend", f"{own[3]}\n{own[0]}"]
+    assert [r.removed_lines for r in found] == [0, 1, 2]
+
+
 def test_trees_find_edits(spark):
     texts = ["One two three. Four five.\nSecond line.\n\nNext section here.", "One two three. Four five.\nSecond LINE.\n\nNext section here.", "", None, "  \n"]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").select("i", merkle.tree(F.col("text")).alias("t"))
