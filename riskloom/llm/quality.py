@@ -85,10 +85,9 @@ def distance(counts: Column, shares: Column) -> Column:
 def language_references(docs: DataFrame, rules: QualityRules, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``lang``, the shares of its character classes, its common words and their shares.
 
-    One row for each language and one, with a null ``lang``, for all documents
-    together.  Every document counts.
+    One row for each language.  Every document with a language counts.
     """
-    docs = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).filter("lang is not null")
     counted = docs.select("lang", measures(F.col("text")).alias("m")).select("lang", F.size("m.words").alias("words"), *(c.alias(f"c{i}") for i, c in enumerate(_class_counts(F.col("m")))))
     classes = [f"c{i}" for i in range(len(CLASSES) + 2)]
     own = counted.groupBy("lang").agg(*(F.sum(c).cast("double").alias(c) for c in ["words", *classes])).collect()
@@ -96,19 +95,12 @@ def language_references(docs: DataFrame, rules: QualityRules, text_col: str = "t
     # A sketch of fixed size finds every word that makes up such a share, its count off by a hundredth at most.
     most = math.ceil(1 / rules.common_share)
     counted_words = words.groupBy("lang").agg(F.expr(f"approx_top_k(word, {most}, {1 << math.ceil(math.log2(140 * most))})").alias("top")).collect()
-    total_words = {r.lang: r.words for r in own}
-    common = [(r.lang, t.item, t["count"]) for r in counted_words for t in r.top if t["count"] >= rules.common_share * total_words[r.lang]]
+    tops = {r.lang: r.top for r in counted_words}
     rows = []
-    for lang in {r.lang for r in own if r.lang is not None} | {None}:
-        groups = [r for r in own if lang is None or r.lang == lang]
-        total = sum(r.words for r in groups)
-        counts: dict[str, int] = {}
-        for owner, word, n in common:
-            if lang is None or owner == lang:
-                counts[word] = counts.get(word, 0) + n
-        known = sorted(counts, key=lambda w: (-counts[w], w))
-        chars = [sum(r[c] for r in groups) for c in classes]
-        rows.append((lang, [c / max(sum(chars), 1.0) for c in chars], known, [*(counts[w] / total for w in known), 1 - sum(counts.values()) / max(total, 1.0)]))
+    for r in own:
+        common = sorted(((t["count"], t.item) for t in tops.get(r.lang, []) if t["count"] >= rules.common_share * r.words), key=lambda c: (-c[0], c[1]))
+        chars, total = [r[c] for c in classes], max(r.words, 1.0)
+        rows.append((r.lang, [c / max(sum(chars), 1.0) for c in chars], [w for _, w in common], [*(n / total for n, _ in common), 1 - sum(n for n, _ in common) / total]))
     return docs.sparkSession.createDataFrame(rows, "lang string, class_shares array<double>, common_words array<string>, word_shares array<double>")
 
 
@@ -118,21 +110,28 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules(), text_col: str =
     It has ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed`` (too short or too repetitive),
     ``class_distance``, ``word_distance`` and ``kept``.  Null and empty texts have
-    no words and fail.  A document without a language, or with one that no other
-    has, is compared with its own row of references or that of all documents.
+    no words and fail.  A document without a language is compared with every
+    language and has the distances to the nearest; if no document has a language,
+    there are none, and the other rules decide.
     """
     references = language_references(docs, rules, text_col, lang_col)
     # At most 1 / common_share words for each language.
-    known = references.select(F.coalesce("lang", F.lit("")).alias("_lang"), F.col("class_shares").alias("_classes"), F.col("common_words").alias("_common"), F.col("word_shares").alias("_shares"))
-    measured = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), measures(docs[text_col]).alias("_m"), F.coalesce(docs[lang_col].cast("string"), F.lit("")).alias("_lang"))
-    joined = measured.join(F.broadcast(known), "_lang", "left")
+    one = F.struct(F.col("class_shares").alias("classes"), F.col("common_words").alias("common"), F.col("word_shares").alias("shares"))
+    known = references.select(F.col("lang").alias("_lang"), F.array(one).alias("_references")).unionByName(
+        references.agg(F.collect_list(one).alias("_references")).select(F.lit(None).cast("string").alias("_lang"), "_references"))
+    measured = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), measures(docs[text_col]).alias("_m"), docs[lang_col].cast("string").alias("_own"))
+    joined = measured.join(F.broadcast(known), F.col("_own").eqNullSafe(F.col("_lang")), "left")
     m, words = F.col("_m"), F.col("_m.words")
-    hits = F.transform("_common", lambda c: F.size(words) - F.size(F.array_remove(words, c)))
-    counts = _bound(hits, lambda own: F.concat(own, F.array(F.size(words) - F.aggregate(own, F.lit(0), lambda a, n: a + n))))
-    found = joined.withColumn("_q", F.struct(
+
+    def distances(reference: Column) -> Column:
+        hits = F.transform(reference["common"], lambda c: F.size(words) - F.size(F.array_remove(words, c)))
+        counts = _bound(hits, lambda own: F.concat(own, F.array(F.size(words) - F.aggregate(own, F.lit(0), lambda a, n: a + n))))
+        return F.struct(distance(counts, reference["shares"]).alias("word"), distance(F.array(*_class_counts(m)), reference["classes"]).alias("class"))
+
+    found = joined.withColumn("_nearest", F.array_min(F.transform("_references", distances))).withColumn("_q", F.struct(
         F.size(words).cast("long").alias("n_words"), m["word_chars"].cast("long").alias("word_chars"), m["symbol"].cast("long").alias("n_symbols"),
         (F.size(m["lines"]) - F.size(F.array_distinct(m["lines"]))).cast("long").alias("n_dup_lines"), repeated_words(words).cast("long").alias("n_repeat_words"),
-        distance(F.array(*_class_counts(m)), F.col("_classes")).alias("class_distance"), distance(counts, F.col("_shares")).alias("word_distance")))
+        F.col("_nearest.class").alias("class_distance"), F.col("_nearest.word").alias("word_distance")))
     q = F.col("_q")
     base = (q["n_words"] < rules.min_words) | (q["n_repeat_words"] > rules.max_repeated * q["n_words"])
     unlike = (q["class_distance"] > rules.max_class_distance) | ((q["n_words"] >= rules.word_guard) & (q["word_distance"] > rules.max_word_distance))

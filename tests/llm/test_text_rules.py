@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.llm import line_dedup, merkle, quality
 
 WORDS = [f"w{i}" for i in range(3000)]
+LETTERS = str.maketrans("0123456789", "klmnopqrst")
 
 
 def sentence(rng: random.Random, n: int) -> str:
@@ -92,3 +93,15 @@ def test_quality_counts(spark):
         assert (q.n_words, q.word_chars, q.n_symbols, q.n_dup_lines, q.n_repeat_words) == plain_counts(texts[r.doc_id])
         assert q.base_failed == (q.n_words < 50 or q.n_repeat_words * 100 > 50 * q.n_words) and not (q.base_failed and q.kept)
     assert quality.judge(docs.limit(0)).count() == 0
+
+
+def test_documents_without_a_language_are_held_against_the_nearest(spark):
+    rng = random.Random(6)
+    # Made-up languages: every other word is one of ten that only the language has.
+    text = lambda lang: " ".join(f"{lang}{rng.choice('abcdefghij')} {rng.choice(WORDS).translate(LETTERS)}" for _ in range(200))
+    rows = [(text(lang), lang) for lang in ("xa", "yb", "zc", "wd") for _ in range(30)]
+    rows += [(text(lang), None) for lang in ("xa", "yb", "zc", "wd")] + [(text("xa"), ""), (text("other"), None)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    found = quality.judge(docs).orderBy("doc_id").collect()
+    assert [r.doc_id for r in found] == list(range(len(rows)))
+    assert [r.quality.kept for r in found[120:]] == [True] * 5 + [False]
