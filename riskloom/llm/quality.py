@@ -33,6 +33,9 @@ class QualityRules:
     max_word_distance: float = 0.22
     #: Least number of words for the word histogram to count.
     word_guard: int = 100
+    #: Least number of documents and of words from which a language's make-up is known.
+    reference_docs: int = 10
+    reference_words: int = 2000
 
 
 def measures(text: Column) -> Column:
@@ -85,12 +88,14 @@ def distance(counts: Column, shares: Column) -> Column:
 def language_references(docs: DataFrame, rules: QualityRules, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``lang``, the shares of its character classes, its common words and their shares.
 
-    One row for each language.  Every document with a language counts.
+    One row for each language with enough documents and words; in fewer, a
+    document would be compared mostly with itself.  All of its documents count.
     """
     docs = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).filter("lang is not null")
     counted = docs.select("lang", measures(F.col("text")).alias("m")).select("lang", F.size("m.words").alias("words"), *(c.alias(f"c{i}") for i, c in enumerate(_class_counts(F.col("m")))))
     classes = [f"c{i}" for i in range(len(CLASSES) + 2)]
-    own = counted.groupBy("lang").agg(*(F.sum(c).cast("double").alias(c) for c in ["words", *classes])).collect()
+    own = counted.groupBy("lang").agg(*(F.sum(c).cast("double").alias(c) for c in ["words", *classes]), F.count_if(F.col("words") > 0).alias("docs")).collect()
+    own = [r for r in own if r.docs >= rules.reference_docs and r.words >= rules.reference_words]
     words = docs.select("lang", F.explode(F.split(F.coalesce("text", F.lit("")), WHITE)).alias("word")).filter("word <> ''")
     # A sketch of fixed size finds every word that makes up such a share, its count off by a hundredth at most.
     most = math.ceil(1 / rules.common_share)
@@ -110,16 +115,17 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules(), text_col: str =
     It has ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed`` (too short or too repetitive),
     ``class_distance``, ``word_distance`` and ``kept``.  Null and empty texts have
-    no words and fail.  A document without a language is compared with every
-    language and has the distances to the nearest; if no document has a language,
-    there are none, and the other rules decide.
+    no words and fail.  A document without a language, or with one that too few
+    have, is compared with every language that has a reference and has the
+    distances to the nearest; if none has, the other rules decide.
     """
     references = language_references(docs, rules, text_col, lang_col)
     # At most 1 / common_share words for each language.
     one = F.struct(F.col("class_shares").alias("classes"), F.col("common_words").alias("common"), F.col("word_shares").alias("shares"))
     known = references.select(F.col("lang").alias("_lang"), F.array(one).alias("_references")).unionByName(
         references.agg(F.collect_list(one).alias("_references")).select(F.lit(None).cast("string").alias("_lang"), "_references"))
-    measured = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), measures(docs[text_col]).alias("_m"), docs[lang_col].cast("string").alias("_own"))
+    own, languages = docs[lang_col].cast("string"), [r.lang for r in references.select("lang").collect()]
+    measured = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), measures(docs[text_col]).alias("_m"), F.when(own.isin(languages), own).alias("_own"))
     joined = measured.join(F.broadcast(known), F.col("_own").eqNullSafe(F.col("_lang")), "left")
     m, words = F.col("_m"), F.col("_m.words")
 

@@ -100,8 +100,8 @@ def test_documents_without_a_language_are_held_against_the_nearest(spark):
     # Made-up languages: every other word is one of ten that only the language has.
     text = lambda lang: " ".join(f"{lang}{rng.choice('abcdefghij')} {rng.choice(WORDS).translate(LETTERS)}" for _ in range(200))
     rows = [(text(lang), lang) for lang in ("xa", "yb", "zc", "wd") for _ in range(30)]
-    rows += [(text(lang), None) for lang in ("xa", "yb", "zc", "wd")] + [(text("xa"), ""), (text("other"), None)]
+    rows += [(text(lang), None) for lang in ("xa", "yb", "zc", "wd")] + [(text("xa"), ""), (text("other"), None), (text("other"), "rare")]
     docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
     found = quality.judge(docs).orderBy("doc_id").collect()
     assert [r.doc_id for r in found] == list(range(len(rows)))
-    assert [r.quality.kept for r in found[120:]] == [True] * 5 + [False]
+    assert [r.quality.kept for r in found[120:]] == [True] * 5 + [False] * 2
