@@ -35,10 +35,14 @@ def delete_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    found = simhash.near_duplicates(docs, shingle=3, distance=3)
-    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id), "left_semi")
+    """The document with the smallest id of every group of near-duplicates, once.
+
+    Texts that share an id are told apart, so unlike ones all stay.
+    """
+    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("copy")))
+    found = simhash.near_duplicates(keyed, "_key", shingle=3, distance=3)
+    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept"))
+    return keyed.join(kept, F.col("_key") == F.col("_kept"), "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
