@@ -11,9 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import byte_bpe, language, line_dedup, merkle, packing, quality, simhash, token_files, toxicity
+from riskloom.llm import byte_bpe, collocations, language, line_dedup, merkle, neighbour_quality, packing, quality, simhash, token_files, toxicity
 from riskloom.llm.storage import new_path
 
+
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
@@ -100,3 +101,17 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = toxicity_model(docs, tables_dir).score(F.col("text"))
     scored = docs.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document by its nearest labelled ones, learned from two of three parts of the labels."""
+    docs = _documents(spark, tables_dir)
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").filter(_fold(3) != 1)
+    model = neighbour_quality.fit(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    scored = docs.select("doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language over all documents."""
+    return collocations.collocations(_documents(spark, tables_dir))
