@@ -25,7 +25,7 @@ from riskloom.llm.storage import stored
 
 MAX_WORDS = 4
 #: Words after which a chunk is closed, and counters that meet in one task.
-CHUNK_WORDS = 1 << 20
+CHUNK_WORDS = 1 << 21
 BUCKET_KEYS = 1 << 20
 #: A filter is cut into 2 ** STEP_BITS buckets at once; more buckets take more steps.
 STEP_BITS = 8

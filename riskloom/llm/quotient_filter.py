@@ -58,31 +58,37 @@ def merged(filters: list[Counts]) -> Counts:
     return Counts(high[first], low[first], np.add.reduceat(n, first) if len(first) else n)
 
 
+def _layout(n: int, width: int, known: int) -> tuple[int, int, int]:
+    """Bits of the quotient, bits of the high half that are left, and bits of the low half beyond whole bytes."""
+    quotient = min(max(n.bit_length() - 1, 8 - known), width - known)
+    return quotient, width - known - quotient, width % 8
+
+
 def pack(counts: Counts, width: int, known: int) -> bytes:
     """The filter as bytes, without the first ``known`` bits, which its keys share."""
     n = len(counts.n)
-    quotient_bits = min(n.bit_length() - 1, width - known)
-    rest = width - known - quotient_bits
-    quotients = (counts.high >> _u8(rest) if rest < 64 else np.zeros(n, "u8")) & _u8((1 << quotient_bits) - 1)
-    marks = np.zeros(n + (1 << quotient_bits), bool)
+    quotient, rest, odd = _layout(n, width, known)
+    quotients = counts.high >> _u8(rest) & _u8((1 << quotient) - 1)
+    marks = np.zeros(n + (1 << quotient), bool)
     marks[np.arange(n) + quotients.astype("i8")] = True
+    joined = (counts.high & _u8((1 << rest) - 1)) << _u8(odd) | counts.low >> _u8(width - odd)
     return b"".join((
-        n.to_bytes(4, "little"), np.packbits(marks).tobytes(), _short(counts.high & _u8((1 << rest) - 1), rest), _short(counts.low, width),
+        n.to_bytes(4, "little"), np.packbits(marks).tobytes(), _short(joined, rest + odd), _short(counts.low, width - odd),
         np.minimum(counts.n, 255).astype("u1").tobytes(), counts.n[counts.n >= 255].astype("<u8").tobytes()))
 
 
 def unpack(data: bytes, width: int, bucket: int, known: int) -> Counts:
     """Undo ``pack``; ``bucket`` holds the ``known`` first bits."""
     n = int.from_bytes(data[:4], "little")
-    quotient_bits = min(n.bit_length() - 1, width - known)
-    rest = width - known - quotient_bits
-    sizes = [-(-(n + (1 << quotient_bits)) // 8), n * -(-rest // 8), n * -(-width // 8), n]
-    marks, high, low, small, large = (data[a:b] for a, b in zip(np.cumsum([4, *sizes]).tolist(), [*np.cumsum([4, *sizes])[1:].tolist(), len(data)]))
+    quotient, rest, odd = _layout(n, width, known)
+    edges = np.cumsum([4, -(-(n + (1 << quotient)) // 8), n * -(-(rest + odd) // 8), n * ((width - odd) // 8), n]).tolist()
+    marks, joined, low, small, large = (data[a:b] for a, b in zip(edges, [*edges[1:], len(data)]))
     quotients = (np.flatnonzero(np.unpackbits(np.frombuffer(marks, "u1"))) - np.arange(n)).astype("u8")
-    leading = _u8(bucket << quotient_bits) | quotients
+    joined = _long(joined, rest + odd, n)
+    high = (_u8(bucket << quotient) | quotients) << _u8(rest) | joined >> _u8(odd)
     counted = np.frombuffer(small, "u1").astype("u8")
     counted[counted == 255] = np.frombuffer(large, "<u8")
-    return Counts((leading << _u8(rest) if rest < 64 else _u8(0)) | _long(high, rest, n), _long(low, width, n), counted)
+    return Counts(high, _long(low, width - odd, n) | (joined & _u8((1 << odd) - 1)) << _u8(width - odd), counted)
 
 
 def _short(values: np.ndarray, bits: int) -> bytes:
@@ -99,6 +105,6 @@ def buckets(counts: Counts, width: int, known: int, bits: int) -> list[tuple[int
     """The filter cut by the ``bits`` bits after the ``known`` first: pairs of the first ``known + bits`` bits and a packed filter."""
     if not len(counts.n):
         return []
-    own = counts.high >> _u8(width - known - bits) if known + bits else np.zeros(len(counts.n), "u8")
+    own = counts.high >> _u8(width - known - bits)
     edges = [0, *(np.flatnonzero(np.diff(own)) + 1).tolist(), len(own)]
     return [(int(own[a]), pack(Counts(counts.high[a:b], counts.low[a:b], counts.n[a:b]), width, known + bits)) for a, b in zip(edges, edges[1:])]
