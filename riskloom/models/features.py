@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.encoding import BINARY_CODES, CATEGORICAL_COLUMNS, binary_encode, dummy_name, occupation_level
 from riskloom.functions.years import age_years, employed_years, sentinel_to_zero
 from riskloom.operators.labels import labelled_applicants
+from riskloom.session import stored
 
 # Numeric and flag columns kept from the applicant file, in table order.
 PLAIN_COLUMNS = [
@@ -111,10 +112,10 @@ def encode_features(labelled: DataFrame, vocab: Vocabulary) -> DataFrame:
 def prepare_feature_table(apps: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame, Vocabulary]:
     """(feature table, vocabulary table, collected vocabulary).
 
-    ``apps`` must carry its file order column.  The labelled table is used
-    twice (vocabulary, then encoding), so it is cached for the job.
+    ``apps`` must carry its file order column.  The labelled table is read
+    by the vocabulary, the encoding and every pass of a learner, so it is stored.
     """
-    labelled = labelled_applicants(apps, history).persist()
+    labelled = stored(labelled_applicants(apps, history), "labelled")
     vocab_df = fit_vocabulary(labelled)
     vocab = Vocabulary.collect(vocab_df)
     return encode_features(labelled, vocab), vocab_df, vocab

@@ -31,6 +31,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,6 +119,11 @@ def predict(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     return model.transform(df).select(*keep, F.col("prediction").cast("int").alias("prediction"))
 
 
+def risk(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
+    """The probability of being risky next to the ``keep`` columns."""
+    return model.transform(df).select(*keep, vector_to_array("probability")[1].alias("risk"))
+
+
 def logistic_coefficients(model: PipelineModel, features: list[str]) -> DataFrame:
     """(feature, coefficient) rows plus the intercept, from a fitted pipeline."""
     lr = model.stages[-1]
@@ -141,12 +147,10 @@ def compare_models(train: DataFrame, test: DataFrame, features: list[str],
                    settings: ModelSettings = ModelSettings()) -> Comparison:
     """Fit every model on ``train``, score ``test`` and tabulate the metrics.
 
-    Training rows are cached once and shared by all fits; the test predictions
-    of all models are unioned and evaluated in one aggregate.
+    The test predictions of all models are unioned and evaluated in one aggregate.
     """
     from riskloom.models.metrics import best_model, evaluate
 
-    train = train.persist()
     stats = collect_stats(scaler_stats(train, features))
     fitted = {name: fit_scaled_model(train, features, name, settings, stats) for name in settings.models}
     scored = None
@@ -154,7 +158,7 @@ def compare_models(train: DataFrame, test: DataFrame, features: list[str],
         p = predict(model, test, [LABEL]).select(F.lit(name).alias("model"), F.col(LABEL).alias("label"), "prediction")
         scored = p if scored is None else scored.unionByName(p)
     metrics = evaluate(scored, "model").select("model", "accuracy", "precision", "recall", "f1", "roc_auc")
-    metrics = metrics.persist()
+    metrics = train.sparkSession.createDataFrame(metrics.collect(), metrics.schema)  # one row for each model
     best = best_model(metrics).first()["model"]
     return Comparison(
         metrics.withColumn("selected", F.col("model") == F.lit(best)), fitted, stats, features, best

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from riskloom.operators import predictions as PR
 from riskloom.operators import requests as RQ
 from riskloom.operators.labels import risk_label
 from riskloom.plans.common import applications, credit_record
-from riskloom.session import checkpoint_root, new_work_dir
+from riskloom.session import new_work_dir, stored
 from riskloom.sources.tables import read_table
 
 # Load time used for stored decisions without a date (UTC).
@@ -32,8 +33,7 @@ def requests(spark: SparkSession, root: str) -> DataFrame:
 
 def form_levels(spark: SparkSession, root: str) -> DataFrame:
     """The accepted values of the closed-list fields, read from the applicants once."""
-    checkpoint_root(spark)  # names the folder if the session has none yet
-    return RQ.form_levels(applications(spark, root, False)).checkpoint()
+    return stored(RQ.form_levels(applications(spark, root, False)), "form-levels")
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -71,27 +71,26 @@ def assign_prediction_ids(spark: SparkSession, root: str) -> DataFrame:
     return PR.assign_prediction_ids(valid_request_candidates(spark, root), read_table(spark, root, "approval_prediction"))
 
 
-def append_decisions(spark: SparkSession, store_path: str, candidates: DataFrame, scored: DataFrame,
+def append_decisions(spark: SparkSession, store_path: str, candidates: DataFrame, decide: Callable[[DataFrame], DataFrame],
                      model_id: int, load_time: dt.datetime | None = None) -> DataFrame:
     """Append the first decision of each new applicant to the prediction store.
 
     ``candidates``: valid requests (request_id, applicant_id, received_at);
-    ``scored``: their decisions (request_id, approval_result, risk_category).
-    New rows get ids after the store's largest one and the load time as
-    prediction date.  The rows are fixed by a checkpoint before the append, so
-    the write never reads the store it extends; a re-run finds every applicant
-    stored and appends nothing.  Returns the appended rows.
+    ``decide``: from the kept ones (request_id) to their decisions (request_id,
+    approval_result, risk_category).  New rows get ids after the store's largest
+    one and the load time as prediction date.  The rows are written apart before
+    the append, so the write never reads the store it extends; a re-run finds
+    every applicant stored and appends nothing.  Returns the appended rows.
     """
-    stored = spark.read.parquet(store_path)
-    assigned = PR.assign_prediction_ids(candidates, stored)
+    store = spark.read.parquet(store_path)
+    assigned = stored(PR.assign_prediction_ids(candidates, store), "assigned-ids")
     when = utc_literal(load_time) if load_time is not None else F.current_timestamp()
-    rows = assigned.join(scored.select("request_id", "approval_result", "risk_category"), "request_id").select(
-        "prediction_id", "applicant_id", F.lit(model_id).cast("long").alias("model_id"),
+    rows = assigned.join(decide(assigned).select("request_id", "approval_result", "risk_category"), "request_id").select(
+        "request_id", "prediction_id", "applicant_id", F.lit(model_id).cast("long").alias("model_id"),
         "approval_result", "risk_category", when.alias("prediction_date"),
     )
-    checkpoint_root(spark)  # names the folder if the session has none yet
-    rows = rows.checkpoint(eager=True)
-    rows.select(*stored.columns).write.mode("append").parquet(store_path)
+    rows = stored(rows, "new-decisions")
+    rows.select(*store.columns).write.mode("append").parquet(store_path)
     return rows
 
 

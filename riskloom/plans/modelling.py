@@ -7,24 +7,37 @@ under the session's checkpoint folder; scoring jobs load that bundle.
 
 from __future__ import annotations
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.models import registry as RG
 from riskloom.models import training as T
 from riskloom.models.bundle import ModelBundle, load_model, save_model
 from riskloom.models import features as FT
 from riskloom.models.features import KEY, LABEL, feature_columns, table_columns
+from riskloom.models.metrics import cutoff_table
 from riskloom.models.sampling import stratified_split as split_rows
 from riskloom.models.scaling import scaler_stats as stats_of
 from riskloom.operators import requests as RQ
-from riskloom.plans.common import applications, credit_record
-from riskloom.plans.decisions import form_levels, requests
-from riskloom.session import new_work_dir
+from riskloom.plans.common import applications, credit_record, labelled
+from riskloom.plans.decisions import append_decisions, form_levels, requests, valid_request_candidates
+from riskloom.session import new_work_dir, stored
 from riskloom.sources.csv import write_headered_csv
+from riskloom.sources.tables import read_table
+
+class Selection(NamedTuple):
+    """The last model selection: its folder, the saved winner and all fitted models."""
+
+    folder: str
+    bundle: ModelBundle
+    comparison: T.Comparison
 
-# Per (application, tables folder): the folder of the last model selection and
-# the selected model as fitted in this session.
-_SELECTED: dict[tuple[str, str], tuple[str, ModelBundle]] = {}
+
+# Per application, tables folder and settings.
+_SELECTED: dict[tuple[str, str, T.ModelSettings], Selection] = {}
 
 
 def feature_table(spark: SparkSession, root: str):
@@ -50,15 +63,14 @@ def request_feature_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_features(spark: SparkSession, root: str):
-    """Feature table with a ``split`` column, cached, plus the vocabulary."""
+    """Feature table with a ``split`` column, stored, plus the vocabulary."""
     table, _, vocab = feature_table(spark, root)
-    return split_rows(table, LABEL, KEY).persist(), vocab
+    return stored(split_rows(table, LABEL, KEY), "split-features"), vocab
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
     """(ID, TARGET, split) for every labelled applicant."""
-    table, _, _ = feature_table(spark, root)
-    return split_rows(table.select(KEY, LABEL), LABEL, KEY)
+    return split_rows(labelled(spark, root, []).select(KEY, LABEL), LABEL, KEY)
 
 
 def scaler_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +86,7 @@ def train_logistic(spark: SparkSession, root: str, settings: T.ModelSettings = T
     on all feature rows standardised with their own statistics."""
     table, _, vocab = feature_table(spark, root)
     feats = feature_columns(vocab)
-    model = T.fit_scaled_model(table.persist(), feats, T.LOGISTIC, settings)
+    model = T.fit_scaled_model(table, feats, T.LOGISTIC, settings)
     return T.logistic_coefficients(model, feats)
 
 
@@ -129,20 +141,20 @@ def select_model(spark: SparkSession, root: str, out_dir: str,
     return comparison, bundle
 
 
-def selection(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> tuple[str, ModelBundle]:
-    """(folder, fitted bundle) of the last model selection for ``root`` in this
-    session, training once when there is none."""
+def selection(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> Selection:
+    """The last model selection for ``root`` in this session, training once when
+    there is none."""
     key = (spark.sparkContext.applicationId, root, settings)
     if key not in _SELECTED:
         out = new_work_dir(spark, "model")
-        _, bundle = select_model(spark, root, out, settings)
-        _SELECTED[key] = (out, bundle)
+        comparison, bundle = select_model(spark, root, out, settings)
+        _SELECTED[key] = Selection(out, bundle, comparison)
     return _SELECTED[key]
 
 
 def selected_model_dir(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> str:
     """Folder of the last model selection for ``root`` in this session."""
-    return selection(spark, root, settings)[0]
+    return selection(spark, root, settings).folder
 
 
 def selected_bundle_path(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> str:
@@ -154,7 +166,7 @@ def train_and_select_model(spark: SparkSession, root: str, settings: T.ModelSett
     """Comparison of the four classifiers with the selected one flagged."""
     out = new_work_dir(spark, "model")
     comparison, bundle = select_model(spark, root, out, settings)
-    _SELECTED[(spark.sparkContext.applicationId, root, settings)] = (out, bundle)
+    _SELECTED[(spark.sparkContext.applicationId, root, settings)] = Selection(out, bundle, comparison)
     return comparison.metrics
 
 
@@ -169,10 +181,9 @@ def model_bundle_roundtrip(spark: SparkSession, root: str, settings: T.ModelSett
     """Predictions of the in-memory winner and of its reloaded bundle, per
     labelled applicant; the two must agree on every row.  The session's last
     selection is used (trained first when there is none)."""
-    out, bundle = selection(spark, root, settings)
+    out, bundle, _ = selection(spark, root, settings)
     loaded = load_model(spark, f"{out}/bundle")
     table, _, _ = feature_table(spark, root)
-    table = table.persist()
     saved = T.predict(bundle.model, table, [KEY]).withColumnRenamed("prediction", "prediction_saved")
     again = T.predict(loaded.model, table, [KEY]).withColumnRenamed("prediction", "prediction_loaded")
     return saved.join(again, KEY)
@@ -193,3 +204,67 @@ def score_request_batch(spark: SparkSession, root: str, out_path: str | None = N
     scored.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
+
+def score_requests_lenient(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> DataFrame:
+    """Decisions on every distinct request that the web handler would answer,
+    whatever the form's ranges and options, by the saved best model."""
+    bundle = load_model(spark, selected_bundle_path(spark, root, settings))
+    return RQ.score_requests_lenient(requests(spark, root), bundle).distinct()
+
+
+# How the registry names the algorithm of each model.
+ALGORITHMS = {T.LOGISTIC: "Logistic Regression", T.TREE: "Decision Tree", T.FOREST: "Random Forest", T.BOOSTED: "Gradient Boosted Trees"}
+
+
+def register_selection(spark: SparkSession, run: Selection, registry: str) -> dict[str, int]:
+    """Append the models of a training run to ``registry``; new ids by model name."""
+    accuracy = {r["model"]: r["accuracy"] for r in run.comparison.metrics.collect()}
+    names = [name for name in ALGORITHMS if name in accuracy]
+    return dict(zip(names, RG.register(spark, registry, [
+        (f"{name} Model", ALGORITHMS[name], round(accuracy[name], 3), f"{run.folder}/bundle" if name == run.comparison.best else None) for name in names])))
+
+
+def register_trained_models(spark: SparkSession, root: str, registry: str | None = None,
+                            settings: T.ModelSettings = T.ModelSettings()) -> DataFrame:
+    """The registry after the models of the last training run were appended.
+
+    Without a ``registry`` folder a new one starts from the registered models.
+    """
+    if registry is None:
+        registry = new_work_dir(spark, "registry")
+        RG.start_registry(read_table(spark, root, "ml_model"), registry)
+    new = register_selection(spark, selection(spark, root, settings), registry)
+    return RG.read_registry(spark, registry).withColumn("is_new", F.col("model_id").isin(*new.values()))
+
+
+def append_new_decisions(spark: SparkSession, root: str, store: str | None = None,
+                         settings: T.ModelSettings = T.ModelSettings()) -> DataFrame:
+    """Score the first valid request of every new applicant and append the decisions.
+
+    Without a ``store`` folder a new one starts from the stored decisions.  Each
+    decision names the registered model that made it.
+    """
+    if store is None:
+        store = f"{new_work_dir(spark, 'prediction-store')}/decisions"
+        read_table(spark, root, "approval_prediction").write.parquet(store)
+    run = selection(spark, root, settings)
+    registry = new_work_dir(spark, "registry")
+    RG.start_registry(read_table(spark, root, "ml_model"), registry)
+    model_id = register_selection(spark, run, registry)[run.comparison.best]
+    bundle, levels = load_model(spark, f"{run.folder}/bundle"), form_levels(spark, root)
+
+    def decide(kept: DataFrame) -> DataFrame:
+        sent = requests(spark, root).join(kept.select("request_id"), "request_id", "left_semi")
+        return RQ.score_requests(sent, bundle, levels).distinct()
+
+    added = append_decisions(spark, store, valid_request_candidates(spark, root), decide, model_id)
+    return added.select("request_id", "applicant_id", "prediction_id")
+
+
+def approval_cutoff_table(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> DataFrame:
+    """What cut-offs from 5 to 95 per cent would approve, reject and miss, for each trained model."""
+    models = selection(spark, root, settings).comparison.models
+    rows, _ = split_features(spark, root)
+    test = rows.where(F.col("split") == "test")
+    scored = [T.risk(model, test, [LABEL]).select(F.lit(name).alias("model"), "risk", F.col(LABEL).alias("label")) for name, model in models.items()]
+    return cutoff_table(reduce(DataFrame.unionByName, scored), range(5, 100, 5))

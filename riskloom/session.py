@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "riskloom", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -46,8 +45,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder under the checkpoint root for one run."""
-    path = f"{checkpoint_root(spark)}/riskloom/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A uniquely named folder under the checkpoint root for one run; Spark makes it with the first write."""
+    return f"{checkpoint_root(spark)}/riskloom/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint root and read back.
+
+    Its size is then known to the planner, it takes no cache memory and it
+    outlives any lost executor.
+    """
+    path = f"{new_work_dir(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -29,7 +29,7 @@ def test_append_is_dense_and_idempotent(spark, sf001):
     before = spark.read.parquet(store)
     n0, top = before.count(), before.agg(F.max("prediction_id")).first()[0]
     cands = D.valid_request_candidates(spark, sf001)
-    added = D.append_decisions(spark, store, cands, rule_decisions(cands), 9, LOAD)
+    added = D.append_decisions(spark, store, cands, rule_decisions, 9, LOAD)
     k = added.count()
     after = spark.read.parquet(store)
     assert k > 0 and after.count() == n0 + k
@@ -37,7 +37,7 @@ def test_append_is_dense_and_idempotent(spark, sf001):
     assert ids == list(range(top + 1, top + k + 1))
     assert added.select("applicant_id").distinct().count() == k
     assert added.join(before.select("applicant_id"), "applicant_id").count() == 0
-    again = D.append_decisions(spark, store, cands, rule_decisions(cands), 9, LOAD)
+    again = D.append_decisions(spark, store, cands, rule_decisions, 9, LOAD)
     assert again.count() == 0 and spark.read.parquet(store).count() == n0 + k
 
 
