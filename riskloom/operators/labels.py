@@ -161,3 +161,43 @@ def label_join_coverage(apps: DataFrame, history: DataFrame) -> DataFrame:
         (F.col("n_applicants") - F.col("n_matched")).alias("n_without_history"),
         (F.col("n_history_ids") - F.col("n_matched")).alias("n_history_without_applicant"),
     )
+
+
+def delinquency_episodes(history: DataFrame) -> DataFrame:
+    """Unbroken spells of months with a 60+ days overdue status, per ID.
+
+    Rows are first reduced to one per ID and month, so an ID is never more than
+    its months.  Within an ID, overdue months in a row keep the same distance to
+    their number.
+    """
+    months = history.groupBy("ID", F.col("MONTHS_BALANCE").alias("month")).agg(
+        F.max(F.when(is_risky("STATUS") == 1, F.col("STATUS"))).alias("worst"))
+    own = Window.partitionBy("ID")
+    overdue = months.withColumn("last", F.max("month").over(own)).where(F.col("worst").isNotNull())
+    spells = overdue.withColumn("spell", F.col("month") - F.row_number().over(own.orderBy("month")))
+    return spells.groupBy("ID", "spell").agg(
+        F.min("month").cast("int").alias("start_month"), F.max("month").cast("int").alias("end_month"),
+        F.count("*").alias("n_months"), F.max("worst").alias("worst_status"), (F.max("month") < F.max("last")).alias("ended"),
+    ).drop("spell")
+
+
+def vintage_default_curves(history: DataFrame) -> DataFrame:
+    """Share of the IDs opened in one month that were ever 60+ days overdue, by age in months.
+
+    One aggregate per ID gives its months and its first overdue month; each ID
+    then counts once in every month it has and once as a new default.  The running
+    totals are taken over one row for each cohort and age.
+    """
+    month = F.col("MONTHS_BALANCE")
+    per_id = history.groupBy("ID").agg(
+        F.min(month).alias("opening_month"), F.min(F.when(is_risky("STATUS") == 1, month)).alias("first_default"), F.collect_set(month).alias("months"))
+    seen = per_id.select("opening_month", "first_default", F.explode("months").alias("month"))
+    ages = seen.groupBy("opening_month", (F.col("month") - F.col("opening_month")).cast("long").alias("months_on_book")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("month") == F.col("first_default")).alias("new"))
+    cohort = Window.partitionBy("opening_month")
+    # Every ID has a row in its opening month.
+    return ages.select(
+        F.col("opening_month").cast("int"), "months_on_book",
+        F.max(F.when(F.col("months_on_book") == 0, F.col("n"))).over(cohort).alias("accounts"),
+        F.sum("new").over(cohort.orderBy("months_on_book")).alias("defaulted"),
+    ).withColumn("default_rate", F.col("defaulted") / F.col("accounts"))

@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.years import age_years, employed_years, sentinel_to_null
+from riskloom.operators.ranking import exact_quantiles
+from riskloom.session import stored
 
 # The five numeric columns that the profile summarises, correlates and plots.
 PROFILE_NUMERIC = ["CNT_CHILDREN", "AMT_INCOME_TOTAL", "AGE_YEARS", "EMPLOYED_YEARS", "CNT_FAM_MEMBERS"]
 
+QUARTILES = [0.25, 0.5, 0.75]
+
 # Columns whose value frequencies are profiled, per raw table.
 APPLICATION_FREQUENCY_COLUMNS = ["NAME_INCOME_TYPE", "NAME_EDUCATION_TYPE", "NAME_FAMILY_STATUS", "NAME_HOUSING_TYPE"]
 BAR_CHART_COLUMNS = ["CODE_GENDER", "NAME_INCOME_TYPE", "NAME_EDUCATION_TYPE"]
@@ -99,17 +103,22 @@ def category_counts(df: DataFrame, columns: Sequence[str], order: str) -> DataFr
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample std (null for one value), min, exact quartiles with
-    linear interpolation, max -- per column over its non-null values."""
+    linear interpolation, max -- per column over its non-null values.
+
+    The quartiles come from the counts of the distinct values, which no single
+    task holds as a whole.
+    """
     longf = _long(df, columns)
     stats = longf.groupBy("column_name").agg(
         F.count("value").cast("long").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"),
         F.max("value").alias("max"),
     )
-    return stats.select(
+    values = longf.where("value is not null").groupBy("column_name", F.col("value").alias("v")).agg(F.count("*").alias("f"))
+    quartiles = exact_quantiles(stored(values, "value-counts"), "column_name", QUARTILES).withColumnRenamed("quantiles", "_q")
+    return stats.join(quartiles, "column_name", "left").select(
         "column_name", "count", "mean", "std", "min",
         F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
     )
@@ -195,18 +204,16 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     """Quartiles (linear interpolation) and whiskers of ``value`` per ``by`` group.
 
-    Values are first counted per (group, value), so the quartiles use
-    ``percentile`` with frequencies and the whisker pass reads that compact
-    table instead of the raw rows.  Whiskers are the most extreme values within
+    Values are first counted per (group, value); the quartiles and the whiskers
+    read that compact table instead of the raw rows.  Whiskers are the most extreme values within
     1.5 IQR of the box; ``n_outside`` counts rows beyond them.  Null groups and
     null values are dropped.
     """
-    freq = (
+    freq = stored(
         df.where(F.col(by).isNotNull() & F.col(value).isNotNull())
         .groupBy(F.col(by).cast("string").alias("group_value"), F.col(value).cast("double").alias("v"))
-        .agg(F.count("*").alias("f"))
-    )
-    quart = freq.groupBy("group_value").agg(F.percentile("v", [0.25, 0.5, 0.75], F.col("f")).alias("_q")).select(
+        .agg(F.count("*").alias("f")), "value-counts")
+    quart = exact_quantiles(freq, "group_value", QUARTILES).withColumnRenamed("quantiles", "_q").select(
         "group_value", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
     )
     fenced = freq.join(quart, "group_value").withColumn("_iqr", F.col("q3") - F.col("q1"))

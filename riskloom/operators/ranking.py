@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import stored
+
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -74,3 +76,58 @@ def value_at_position(values: DataFrame, group_by: Sequence[str], value_col: str
     ranked = inside.withColumn("_upto", F.sum("_c").over(running))
     hit = (F.col("_upto") - F.col("_c") <= F.col("_local")) & (F.col("_local") < F.col("_upto"))
     return ranked.where(hit).select(*groups, F.col("_v").alias(out_col))
+
+
+def value_bucket(value: Column, steps: int = 64) -> Column:
+    """A bucket of numbers that never decreases with them, narrow for small ones and wide for large ones."""
+    return F.floor(steps * F.signum(value) * F.log1p(F.abs(value)))
+
+
+def running_sums(df: DataFrame, columns: Sequence[str], order_by: str, bucket: Column, partition_by: Sequence[str]) -> DataFrame:
+    """``df`` with each of ``columns`` replaced by its sum up to and including the row.
+
+    Rows with equal ``order_by`` inside a partition group must be one row already;
+    ``bucket`` must not decrease along it.
+    """
+    parts = list(partition_by)
+    keyed = df.withColumn("_bucket", bucket)
+    before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = keyed.groupBy(*parts, "_bucket").agg(*[F.sum(c).alias(c) for c in columns])
+    offsets = totals.select(*parts, "_bucket", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_before_{c}") for c in columns])
+    within = Window.partitionBy(*parts, "_bucket").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
+    summed = keyed.select(*[F.sum(c).over(within).alias(c) if c in columns else F.col(c) for c in keyed.columns])
+    return summed.join(offsets, [*parts, "_bucket"]).select(
+        *[(F.col(c) + F.col(f"_before_{c}")).alias(c) if c in columns else F.col(c) for c in df.columns])
+
+
+def exact_quantiles(counts: DataFrame, group_by: str, probabilities: Sequence[float], at_once: int = 100_000) -> DataFrame:
+    """``group_by`` and ``quantiles``: exact quantiles with linear interpolation for each group.
+
+    ``counts`` has ``group_by``, a finite double ``v`` and ``f``, how often it
+    occurs, with one row for each value; it should be a stored table.  Every
+    wanted rank starts with the whole range of its group.  While a range holds
+    more than ``at_once`` values, it is cut into slices, their rows are counted and
+    the slice with the rank becomes its new range, for all ranks at once.  Only
+    the last few values are sorted.
+    """
+    spans = counts.groupBy(group_by).agg(F.sum("f").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"), F.count("*").alias("values"))
+    exact = [(F.col("n") - 1) * F.lit(p) for p in probabilities]
+    ranks = F.array_distinct(F.flatten(F.array(*[F.array(F.floor(r), F.ceil(r)) for r in exact])))
+    wanted = stored(spans.select(group_by, F.explode(ranks).alias("rank"), "lo", "hi", F.lit(0).cast("long").alias("below"), "values"), "ranks")
+
+    def inside(ranges: DataFrame) -> DataFrame:
+        return counts.join(ranges.drop("values"), group_by).where(F.col("v").between(F.col("lo"), F.col("hi")))
+
+    while (wanted.agg(F.max("values")).first()[0] or 0) > at_once:
+        part = F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * 1024)
+        parts = inside(wanted).groupBy(group_by, "rank", "below", F.when(F.col("hi") > F.col("lo"), part).otherwise(0).alias("part")).agg(
+            F.sum("f").alias("f"), F.min("v").alias("lo"), F.max("v").alias("hi"), F.count("*").alias("values"))
+        upto = F.col("below") + F.sum("f").over(Window.partitionBy(group_by, "rank").orderBy("part"))
+        found = parts.withColumn("upto", upto).where((F.col("upto") > F.col("rank")) & (F.col("upto") - F.col("f") <= F.col("rank")))
+        wanted = stored(found.select(group_by, "rank", "lo", "hi", (F.col("upto") - F.col("f")).alias("below"), "values"), "ranks")
+
+    upto = F.col("below") + F.sum("f").over(Window.partitionBy(group_by, "rank").orderBy("v"))
+    hits = inside(wanted).withColumn("upto", upto).where((F.col("upto") > F.col("rank")) & (F.col("upto") - F.col("f") <= F.col("rank")))
+    values = hits.groupBy(group_by).agg(F.map_from_entries(F.collect_list(F.struct("rank", "v"))).alias("at"))
+    between = [F.col("at")[F.floor(r)] + (F.col("at")[F.ceil(r)] - F.col("at")[F.floor(r)]) * (r - F.floor(r)) for r in exact]
+    return spans.join(values, group_by).select(group_by, F.array(*between).alias("quantiles"))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from riskloom.models.metrics import evaluate
 from riskloom.operators import predictions as PR
 from riskloom.operators import requests as RQ
+from riskloom.operators.drift import applicant_answers, input_drift
 from riskloom.operators.labels import risk_label
-from riskloom.plans.common import applications, credit_record
+from riskloom.plans.common import applications, credit_record, labelled
 from riskloom.session import new_work_dir, stored
 from riskloom.sources.tables import read_table
 
@@ -61,6 +62,14 @@ def decision_metrics_by_model(spark: SparkSession, root: str) -> DataFrame:
         F.col("model_id").cast("long"), "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1", "roc_auc")
 
 
+def request_input_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and form field, the distance between valid requests and labelled applicants."""
+    checked = RQ.with_reasons(requests(spark, root), form_levels(spark, root)).where("valid")
+    month = F.trunc(PR.utc_day(F.col("submitted_at")), "month")
+    sent = checked.select("request_id", month.alias("month"), *RQ.FORM_FIELDS).dropDuplicates(["request_id"])
+    return input_drift(stored(sent.drop("request_id"), "drift-requests"), applicant_answers(labelled(spark, root)))
+
+
 def valid_request_candidates(spark: SparkSession, root: str) -> DataFrame:
     checked = RQ.with_reasons(requests(spark, root), form_levels(spark, root))
     return checked.where("valid").select("request_id", "applicant_id", "received_at").distinct()

@@ -60,6 +60,16 @@ def status_roll_rates(spark: SparkSession, root: str) -> DataFrame:
     return labels.status_roll_rates(credit_record(spark, root))
 
 
+def delinquency_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Every unbroken spell of 60+ days overdue months, with its depth and whether it ended."""
+    return labels.delinquency_episodes(credit_record(spark, root))
+
+
+def vintage_default_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative defaults of accounts opened in the same month as they age."""
+    return labels.vintage_default_curves(credit_record(spark, root))
+
+
 def heavy_history_ids(spark: SparkSession, root: str) -> DataFrame:
     return labels.heavy_history_ids(credit_record(spark, root))
 

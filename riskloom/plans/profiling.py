@@ -107,24 +107,28 @@ def profile_raw_tables(spark: SparkSession, root: str) -> DataFrame:
             (n if n is not None else F.lit(None)).cast("long").alias("n"),
         )
 
+    def spread(df, sections, column, item, n):
+        """One row for each statistic (column) of a row; ``sections`` gives its section and item."""
+        stats = F.array(*[F.struct(F.lit(s).alias("section"), (F.lit(i) if i else item).alias("item"), F.col(c).alias("value")) for c, (s, i) in sections.items()])
+        return df.select(F.col(column).alias("column_name"), n.alias("n"), F.inline(stats)).select(
+            "section", "column_name", "item", "value", "n")
+
     parts = [
         rows(table_shapes(spark, root), "shape", "table_name", F.lit("rows"), n=F.col("n_rows")),
         rows(table_shapes(spark, root), "shape", "table_name", F.lit("columns"), n=F.col("n_cols")),
         rows(schema_info(spark, root), "schema", "column_name", F.col("data_type"), n=F.col("non_null")),
         rows(null_counts(spark, root), "nulls", "column_name", F.lit("n_null"), n=F.col("n_null")),
     ]
-    desc = describe_numeric(spark, root)
-    for stat in ["mean", "std", "min", "q25", "q50", "q75", "max"]:
-        parts.append(rows(desc, "summary", "column_name", F.lit(stat), value=F.col(stat), n=F.col("count")))
+    summaries = {stat: ("summary", stat) for stat in ["mean", "std", "min", "q25", "q50", "q75", "max"]}
+    boxes = {stat: (f"box_{stat}", None) for stat in ["q1", "median", "q3", "low_whisker", "high_whisker"]}
     parts += [
+        spread(describe_numeric(spark, root), summaries, "column_name", F.col("column_name"), F.col("count")),
+        spread(income_box_stats(spark, root), boxes, "by_column", F.col("group_value"), F.col("n_outside")),
         rows(value_counts(spark, root), "frequency", "column_name", F.col("value"), value=F.col("rank"), n=F.col("n")),
         rows(category_counts(spark, root), "bar_chart", "column_name", F.col("value"), value=F.col("position"), n=F.col("n")),
         rows(value_histograms(spark, root), "histogram", "column_name", F.col("bin"), value=F.col("lo"), n=F.col("n")),
         rows(correlation_matrix(spark, root), "correlation", "x", F.col("y"), value=F.col("r")),
     ]
-    box = income_box_stats(spark, root)
-    for stat in ["q1", "median", "q3", "low_whisker", "high_whisker"]:
-        parts.append(rows(box, "box_" + stat, "by_column", F.col("group_value"), value=F.col(stat), n=F.col("n_outside")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
