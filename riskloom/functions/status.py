@@ -41,3 +41,16 @@ def code_of_severity(rank: Column) -> Column:
     for i, code in enumerate(SEVERITY_ORDER):
         expr = (F.when(rank == n - i, code) if expr is None else expr.when(rank == n - i, code))
     return expr
+
+
+# What each code means, as the app's history table words it.
+OVERDUE_TEXT = {
+    "0": "1-29 days past due", "1": "30-59 days past due", "2": "60-89 days past due", "3": "90-119 days past due",
+    "4": "120-149 days past due", "5": "written off", "C": "paid off", "X": "no loan",
+}
+
+
+def overdue_text(status: Column | str) -> Column:
+    """The description of a known code; null for other codes."""
+    status = F.col(status) if isinstance(status, str) else status
+    return F.create_map(*[F.lit(x) for pair in OVERDUE_TEXT.items() for x in pair])[status]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.models.metrics import evaluate
 from riskloom.operators import predictions as PR
 from riskloom.operators import requests as RQ
+from riskloom.operators.cleaning import first_by_key
 from riskloom.operators.drift import applicant_answers, input_drift
 from riskloom.operators.labels import risk_label
 from riskloom.plans.common import applications, credit_record, labelled
@@ -129,3 +130,29 @@ def merge_decisions(spark: SparkSession, batch: DataFrame, store_path: str,
     fresh = PR.merge_first_wins(store, kept.select(*store.columns))
     fresh.write.mode("append").parquet(store_path)
     return spark.read.parquet(store_path), rejected
+
+
+def decision_fairness_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Stored decisions of each model compared across gender, age and family status."""
+    columns = ["CODE_GENDER", "DAYS_BIRTH", "NAME_FAMILY_STATUS"]
+    return PR.decision_fairness(read_table(spark, root, "approval_prediction"), first_by_key(applications(spark, root), "ID", columns=columns),
+                                risk_label(credit_record(spark, root)))
+
+
+def append_credit_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Append the repayment file's new months to the app's history table.
+
+    Without a ``store`` folder a new one starts from the stored history.  Rows
+    with an unknown, too long status go to a table of their own.  Returns the
+    appended rows; a second run on the same file appends nothing.
+    """
+    work = new_work_dir(spark, "credit-history")
+    if store is None:
+        store = f"{work}/store"
+        read_table(spark, root, "credit_history").write.parquet(store)
+    held = spark.read.parquet(store)
+    new, aside = PR.new_history_rows(credit_record(spark, root), held, read_table(spark, root, "applicant_details"))
+    new = stored(new, "new-history")
+    aside.write.parquet(f"{work}/set-aside")
+    new.select(*held.columns).write.mode("append").parquet(store)
+    return new

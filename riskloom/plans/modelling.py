@@ -22,6 +22,7 @@ from riskloom.models.metrics import cutoff_table
 from riskloom.models.sampling import stratified_split as split_rows
 from riskloom.models.scaling import scaler_stats as stats_of
 from riskloom.operators import requests as RQ
+from riskloom.operators.predictions import utc_day
 from riskloom.plans.common import applications, credit_record, labelled
 from riskloom.plans.decisions import append_decisions, form_levels, requests, valid_request_candidates
 from riskloom.session import new_work_dir, stored
@@ -268,3 +269,17 @@ def approval_cutoff_table(spark: SparkSession, root: str, settings: T.ModelSetti
     test = rows.where(F.col("split") == "test")
     scored = [T.risk(model, test, [LABEL]).select(F.lit(name).alias("model"), "risk", F.col(LABEL).alias("label")) for name, model in models.items()]
     return cutoff_table(reduce(DataFrame.unionByName, scored), range(5, 100, 5))
+
+
+def daily_rejection_share_by_model(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> DataFrame:
+    """Share of each day's valid requests that every trained model would reject.
+
+    The requests are checked and encoded once for all models.
+    """
+    run = selection(spark, root, settings)
+    checked = RQ.with_reasons(requests(spark, root), form_levels(spark, root)).where("valid").withColumn("day", utc_day(F.col("submitted_at")))
+    encoded = RQ.request_features(checked, run.bundle.features, run.bundle.vocabulary.dummy_columns(), keep=["day"])
+    rows = stored(encoded.dropDuplicates(["request_id"]), "encoded-requests")
+    decided = [T.predict(model, rows, ["day"]).withColumn("model", F.lit(name)) for name, model in run.comparison.models.items()]
+    counts = reduce(DataFrame.unionByName, decided).groupBy("day", "model").agg(F.count("*").alias("n"), F.sum("prediction").alias("rejected"))
+    return counts.withColumn("rejection_share", F.col("rejected") / F.col("n"))

@@ -53,3 +53,28 @@ def test_merge_keeps_first_decision_and_is_idempotent(spark, sf001):
                           & F.col("approval_result").isNotNull()).count() == 0
     merged2, _ = D.merge_decisions(spark, batch, store, LOAD)
     assert merged2.count() == n
+
+
+def test_new_months_are_appended_once(spark):
+    from riskloom.operators.predictions import new_history_rows
+
+    history = spark.createDataFrame(
+        [(1, 0, "0"), (1, 0, "0"), (1, 0, "C"), (1, -1, "2"), (1, -2, None), (2, 0, "X"), (3, 0, " 2"), (3, -1, "too long")], "ID long, MONTHS_BALANCE int, STATUS string")
+    held = spark.createDataFrame([(7, 1, -1, "0", None), (9, None, 0, None, None)], "history_id long, applicant_id long, months_balance int, payment_status string, overdue_status string")
+    known = spark.createDataFrame([(1,), (3,), (3,), (None,)], "applicant_id long")
+    new, aside = new_history_rows(history, held, known)
+    rows = new.collect()
+    assert sorted(r.history_id for r in rows) == [10, 11, 12, 13]
+    assert {tuple(r)[1:] for r in rows} == {(1, 0, "0", "1-29 days past due"), (1, 0, "C", "paid off"), (1, -2, None, None), (3, 0, " 2", None)}
+    assert [tuple(r) for r in aside.collect()] == [(3, -1, "too long")]
+    again, _ = new_history_rows(history, held.unionByName(new), known)
+    assert again.count() == 0 and new_history_rows(history, held.limit(0), known)[0].agg({"history_id": "min"}).first()[0] == 1
+
+
+def test_history_store_takes_a_file_once(spark, sf0001):
+    store = tempfile.mkdtemp(prefix="history-") + "/h"
+    before = spark.read.parquet(f"{sf0001}/credit_history.parquet")
+    before.write.parquet(store)
+    n = D.append_credit_history(spark, sf0001, store).count()
+    assert n > 0 and D.append_credit_history(spark, sf0001, store).count() == 0
+    assert spark.read.parquet(store).count() == before.count() + n

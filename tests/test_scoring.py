@@ -112,3 +112,13 @@ def test_the_middle_cutoff_is_the_model_comparison(spark, sf0001):
     assert len(rows) == 4
     for r in rows:
         assert (r.precision, r.recall, r.f1) == pytest.approx(tuple(known[r.model][m] for m in ("precision", "recall", "f1")))
+
+
+def test_daily_rejections_match_the_batch_decisions(spark, sf0001):
+    shares = M.daily_rejection_share_by_model(spark, sf0001, SMALL)
+    best = M.selection(spark, sf0001, SMALL).comparison.best
+    assert shares.groupBy("day").agg(F.count("*"), F.count_distinct("n")).where("`count(1)` <> 4 or `count(DISTINCT n)` <> 1").count() == 0
+    day = spark.read.parquet(f"{sf0001}/score_requests.parquet").select("request_id", F.to_date("submitted_at").alias("day")).distinct()
+    rejected = M.score_request_batch(spark, sf0001, settings=SMALL).where("approval_result = 'Rejected'").join(day, "request_id").groupBy("day").count()
+    want = {r.day: r["count"] for r in rejected.collect()}
+    assert {r.day: r.rejected for r in shares.where(F.col("model") == best).collect() if r.rejected} == want

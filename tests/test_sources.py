@@ -62,3 +62,14 @@ def test_parquet_file_order_across_files(spark):
     spark.createDataFrame([(1,), (2,)], "v int").coalesce(1).write.parquet(os.path.join(folder, "a"))
     df = with_file_order(spark.read.parquet(os.path.join(folder, "*")))
     assert [r.v for r in df.orderBy("_row_order").collect()] == [1, 2, 3, 4]
+
+
+def test_text_with_line_breaks_reads_back_exactly(spark):
+    from riskloom.sources.csv import write_headered_csv
+
+    folder = tempfile.mkdtemp(prefix="csv-lines-") + "/files"
+    texts = ["one\ntwo", 'say "no"\r\n, then\rgo', "\n", "", None, " plain "]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 50)], "n long, text string").repartitionByRange(3, "n").sortWithinPartitions("n")
+    write_headered_csv(rows, folder)
+    back = read_headered_csv(spark, folder, [("n", T.LongType()), ("text", T.StringType())]).orderBy("row_order").collect()
+    assert [tuple(r) for r in back] == [(i, t, i) for i, t in enumerate(texts * 50)]
