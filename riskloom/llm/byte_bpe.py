@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -131,3 +132,18 @@ def decode(token_ids: Column, ranks_path: str) -> Column:
             yield pd.Series([None if x is None else bpe.decode(x.tolist()) for x in batch], dtype=object)
 
     return data(token_ids)
+
+
+def encode_and_decode(text: Column, ranks_path: str) -> Column:
+    """Struct of the ``ids`` of a text and the ``data`` that they decode to, in one pass with one copy of the ranks."""
+
+    @F.arrow_udf("struct<ids:array<int>,data:binary>")
+    def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe, cache = _coder(ranks_path)
+        for batch in texts:
+            ids = [np.frombuffer(x, "<i4") for i in range(0, len(batch), BATCH_ROWS) for x in cache.encode_all(batch[i:i + BATCH_ROWS].to_pylist())]
+            ends = np.cumsum([0, *map(len, ids)], dtype="i4")
+            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, "<i4"), *ids])))
+            yield pa.StructArray.from_arrays([lists, pa.array([bpe.decode(x.tolist()) for x in ids], pa.binary())], ["ids", "data"])
+
+    return both(F.coalesce(text.cast("string"), F.lit("")))

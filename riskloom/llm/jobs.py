@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import byte_bpe, collocations, language, line_dedup, merkle, neighbour_quality, packing, quality, simhash, token_files, toxicity
-from riskloom.llm.storage import new_path
+from riskloom.llm.storage import new_path, stored
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,9 +39,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_bpe_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document with the multilingual byte-level BPE ranks and decode it again; digests of both."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    encoded = _documents(spark, tables_dir).select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), ranks).alias("data"))
-    return decoded.select(
+    both = _documents(spark, tables_dir).select("doc_id", byte_bpe.encode_and_decode(F.col("text"), ranks).alias("b"))
+    return both.select("doc_id", "b.ids", "b.data").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
 
@@ -89,10 +88,12 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *(f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance")))
 
 
-def toxicity_model(docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel:
-    """Learned from four of five parts of the labelled documents among ``docs``."""
-    labels = docs.sparkSession.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    return toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id").filter(_fold(5) != 0))
+def toxicity_model(docs: DataFrame, tables_dir: str, sample: int = 20_000) -> toxicity.ToxicityModel:
+    """Learned from four of five parts of the labelled documents among ``docs``, ``sample`` labels at most."""
+    labels = docs.sparkSession.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic").filter(_fold(5) != 0).dropna()
+    # ``sample`` rows of two numbers: no text is moved to find the labelled ones.
+    drawn = F.broadcast(labels.orderBy(F.xxhash64("doc_id", F.lit(5)), "doc_id").limit(sample))
+    return toxicity.fit(stored(docs.select("doc_id", "text").join(drawn, "doc_id"), "labelled-texts"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -124,13 +124,16 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules(), text_col: str =
     one = F.struct(F.col("class_shares").alias("classes"), F.col("common_words").alias("common"), F.col("word_shares").alias("shares"))
     known = references.select(F.col("lang").alias("_lang"), F.array(one).alias("_references")).unionByName(
         references.agg(F.collect_list(one).alias("_references")).select(F.lit(None).cast("string").alias("_lang"), "_references"))
-    own, languages = docs[lang_col].cast("string"), [r.lang for r in references.select("lang").collect()]
+    found_references = references.select("lang", "common_words").collect()
+    languages, any_common = [r.lang for r in found_references], sorted({w for r in found_references for w in r.common_words})
+    own = docs[lang_col].cast("string")
     measured = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), measures(docs[text_col]).alias("_m"), F.when(own.isin(languages), own).alias("_own"))
     joined = measured.join(F.broadcast(known), F.col("_own").eqNullSafe(F.col("_lang")), "left")
-    m, words = F.col("_m"), F.col("_m.words")
+    m, words, common = F.col("_m"), F.col("_m.words"), F.col("_common")
+    joined = joined.withColumn("_common", F.filter(words, lambda w: w.isin(any_common)))
 
     def distances(reference: Column) -> Column:
-        hits = F.transform(reference["common"], lambda c: F.size(words) - F.size(F.array_remove(words, c)))
+        hits = F.transform(reference["common"], lambda c: F.size(common) - F.size(F.array_remove(common, c)))
         counts = _bound(hits, lambda own: F.concat(own, F.array(F.size(words) - F.aggregate(own, F.lit(0), lambda a, n: a + n))))
         return F.struct(distance(counts, reference["shares"]).alias("word"), distance(F.array(*_class_counts(m)), reference["classes"]).alias("class"))
 

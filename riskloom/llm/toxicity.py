@@ -29,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.storage import stored
+
 CODES = 64
 GAP_WEIGHT = 0.6
 #: Offsets of the second and third letter; the widest spans five characters.
@@ -80,26 +82,45 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     return values
 
 
-def train_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, landmarks: int, penalty: float = 1.0, rounds: int = 10) -> tuple[np.ndarray, float]:
-    """Weight of every subsequence, and the offset, from the number of toxic and clean sentences of each word."""
-    share = toxic.sum() / max(1, toxic.sum() + clean.sum())
-    evidence = (toxic - share * (toxic + clean)) / np.sqrt(share * (1 - share) * (toxic + clean) + 1)
-    order = np.argsort(-evidence, kind="stable")
-    chosen = [words[i] for i in dict.fromkeys([*order[:2 * landmarks // 3], *order[:: max(1, len(order) // (landmarks // 3))]])]
+def train_machine(words: DataFrame, landmarks: int, penalty: float = 1.0, rounds: int = 10) -> tuple[np.ndarray, float]:
+    """Weight of every subsequence, and the offset, from ``words`` (``word``, and its ``toxic`` and ``clean`` sentences).
+
+    Every word counts.  Their kernel values stay in a stored table; each Newton
+    step adds up one small matrix for each part of it.
+    """
+    toxic, every = F.col("toxic"), F.col("toxic") + F.col("clean")
+    share = words.agg(F.sum(toxic) / F.sum(every)).first()[0]
+    evidence = (toxic - share * every) / F.sqrt(share * (1 - share) * every + 1)
+    telling = words.orderBy(F.desc(evidence), "word").limit(2 * landmarks // 3).collect()
+    others = words.orderBy(F.xxhash64("word"), "word").limit(landmarks // 3).collect()
+    chosen = [*dict.fromkeys(r.word for r in [*telling, *others])]
     values, vectors = np.linalg.eigh(kernel(chosen, chosen).astype("f8"))
-    whiten = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    x = np.hstack((kernel(words, chosen) @ whiten.astype("f4"), np.ones((len(words), 1), "f4")))
-    # Each word stands for its sentences of both kinds; squared hinge loss, Newton steps on those within the margin.
-    toxic, clean = np.sqrt(toxic), np.sqrt(clean)
-    v = np.zeros(x.shape[1])
+    whiten = (vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])).astype("f4")
+    size = whiten.shape[1] + 1
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 4000):
+                some = batch.slice(at, 4000)
+                x = np.hstack((kernel(some.column(0).to_pylist(), chosen) @ whiten, np.ones((some.num_rows, 1), "f4")))
+                yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in x], pa.binary()), some.column(1), some.column(2)], names=["x", "toxic", "clean"])
+
+    table = stored(words.select("word", "toxic", "clean").mapInArrow(described, "x binary, toxic long, clean long"), "word-kernels")
+    v = np.zeros(size)
     for _ in range(rounds):
-        value = x @ v
-        yes, no = toxic * (value < 1), clean * (value > -1)
-        square = penalty * np.eye(len(v))
-        for at in range(0, len(x), 4000):
-            part = x[at:at + 4000]
-            square += (part * (yes + no)[at:at + 4000, None].astype("f4")).T @ part
-        v = np.linalg.solve(square, x.T @ (yes - no))
+        # Each word stands for its sentences of both kinds; squared hinge loss over those within the margin.
+        def step(batches: Iterator[pa.RecordBatch], v: np.ndarray = v) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((size + 1, size))
+            for batch in batches:
+                x = np.frombuffer(b"".join(batch.column(0).to_pylist()), "f4").reshape(-1, size)
+                toxic, clean = (np.sqrt(batch.column(i).to_numpy()) for i in (1, 2))
+                value = x @ v
+                yes, no = toxic * (value < 1), clean * (value > -1)
+                total += np.vstack(((x * (yes + no)[:, None].astype("f4")).T @ x, x.T @ (yes - no)))
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
+
+        total = sum(np.frombuffer(r.total).reshape(size + 1, size) for r in table.mapInArrow(step, "total binary").toLocalIterator())
+        v = np.linalg.solve(total[:-1] + penalty * np.eye(size), total[-1])
     owner, feature, strength = subsequences(chosen)
     return np.bincount(feature, strength * (whiten @ v[:-1])[owner], CODES**3), float(v[-1])
 
@@ -146,11 +167,11 @@ class ToxicityModel:
         return scored(text.cast("string"))
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sample: int = 20_000, words: int = 30_000, landmarks: int = 256) -> ToxicityModel:
+def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sample: int = 20_000, landmarks: int = 256) -> ToxicityModel:
     """Learn from texts labelled 1 (toxic) and 0; rows with a null text or label are left out.
 
     If there are more than ``sample`` labelled texts, about so many are drawn; the
-    machine learns from the ``words`` that most of their sentences have.
+    machine learns from all of their words.
     Without texts of both kinds every score is the share of toxic ones.
     """
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label")).dropna()
@@ -162,12 +183,12 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", s
                 words = [w for sentence in SENTENCE_END.split(text) for w in set(words_of(sentence)) if len(w) > 2]
                 yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([label] * len(words), pa.int32())], names=["word", "label"])
 
-    counts = drawn.mapInArrow(sentence_words, "word string, label int").groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-    seen = counts.orderBy(F.desc(F.col("toxic") + F.col("clean")), "word").limit(words).toPandas()
+    words = drawn.mapInArrow(sentence_words, "word string, label int").groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    words = stored(words, "labelled-words")
     share = rows.agg(F.avg("label")).first()[0] or 0.0
-    if not 0 < share < 1 or seen.empty:
+    if not 0 < share < 1 or words.isEmpty():
         return ToxicityModel(np.zeros(CODES**3), -1.0, np.array([0, 0, 0, 0, np.log((share + 1e-6) / (1 - share + 1e-6))]))
-    weights, offset = train_machine(seen.word.tolist(), seen.toxic.to_numpy("f8"), seen.clean.to_numpy("f8"), landmarks)
+    weights, offset = train_machine(words, landmarks)
     model = ToxicityModel(weights, offset, np.zeros(5))
 
     def signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
