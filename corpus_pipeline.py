@@ -39,10 +39,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
     Texts that share an id are told apart, so unlike ones all stay.
     """
-    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("copy")))
-    found = simhash.near_duplicates(keyed, "_key", shingle=3, distance=3)
-    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept"))
-    return keyed.join(kept, F.col("_key") == F.col("_kept"), "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    # Rows travel as one column, so that no name can clash; the key is one plain text, which join and grouping share.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.struct("doc_id", F.xxhash64("text").alias("copy")).alias("key"), "text")
+    place = lambda key: F.concat_ws("/", F.coalesce(key["doc_id"].cast("string"), F.lit("none")), key["copy"].cast("string"))
+    found = simhash.near_duplicates(rows, "key", shingle=3, distance=3)
+    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(place(F.col("doc_id")).alias("place"))
+    return rows.select("row", place(F.col("key")).alias("place")).join(kept, "place", "left_semi").dropDuplicates(["place"]).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
