@@ -1,19 +1,22 @@
-"""Removal of passages that repeat earlier text, found by winnowing over words.
-
-A gram is a run of ``noise_words`` words.  Out of every run of ``sure_words`` words
-the gram with the smallest hash is selected, so two documents that share such a run
-always share a selected gram, and no repeat that long goes unseen, wherever in its
-lines it begins and ends.
-
-Each selected gram that occurs again is joined to its first position in the corpus,
-with the words around it there, and the match is extended word by word both ways.
-The later words are deleted; what they repeat stays where it came first.
+"""Removal of lines and passages that repeat earlier text, by winnowing over hashes.
+
+Two kinds of fingerprint stand for a text.  Every line of middling length has the
+hash of the whole line.  For longer runs, a gram of ``noise_words`` words is hashed
+at each word, and out of every run of ``sure_words`` words the gram with the smallest
+hash is selected.  Two documents that share such a run always share a selected gram,
+so no repeat that long goes unseen, wherever in its lines it begins and ends.
+
+Each fingerprint that occurs again is joined to its first position in the corpus.
+A gram's match is extended word by word both ways; for this, short hashes of the
+words around the first position travel, not the words.  The later copies are
+deleted; what they repeat stays where it came first.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,20 +26,34 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.storage import stored
 
-#: Odd factor of the polynomial that makes one hash of a gram's word hashes.
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Odd factor of the polynomial that makes one hash of the hashes of several words.
+FACTOR = 0x9E3779B97F4A7C15
+#: Bytes of a word's hash that a match is extended by.
+WORD_BYTES = 2
+#: Grams whose windows are compared at once, which bounds the memory for a long text.
+BLOCK = 1 << 16
 _WORD = re.compile(r"\s*\S+(?:\s+$)?")
 
 
+def word_hashes(words: list[str]) -> np.ndarray:
+    return pd.util.hash_array(np.array(words, object), categorize=False)
+
+
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """One hash for each run of words, from the hashes of all words of a text."""
+    powers = lambda factor: np.cumprod(np.concatenate((np.ones(1, "u8"), np.full(len(hashes), factor, "u8"))))
+    sums = np.concatenate((np.zeros(1, "u8"), np.cumsum(hashes * powers(FACTOR)[:-1], dtype="u8")))
+    return (sums[starts + lengths] - sums[starts]) * powers(pow(FACTOR, -1, 1 << 64))[starts]
+
+
 def selected_grams(hashes: np.ndarray, noise_words: int, sure_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and first words of the selected grams of a text, from the hashes of its words."""
     n, window = len(hashes) - noise_words + 1, sure_words - noise_words + 1
     if n < window:
         return np.zeros(0, "u8"), np.zeros(0, "i8")
-    grams = np.zeros(n, "u8")
-    for i in range(noise_words):
-        grams = grams * FACTOR + hashes[i:i + n]
-    smallest = np.arange(window - 1, n) - np.lib.stride_tricks.sliding_window_view(grams, window)[:, ::-1].argmin(axis=1)
+    grams = run_hashes(hashes, np.arange(n), noise_words)
+    views = np.lib.stride_tricks.sliding_window_view(grams, window)[:, ::-1]
+    smallest = np.arange(window - 1, n) - np.concatenate([views[i:i + BLOCK].argmin(axis=1) for i in range(0, len(views), BLOCK)])
     chosen = np.unique(smallest)
     tied = grams[chosen[1:]][grams[chosen[1:]] == grams[chosen[:-1]]]
     if len(tied):
@@ -51,11 +68,6 @@ def selected_grams(hashes: np.ndarray, noise_words: int, sure_words: int) -> tup
     return grams[chosen], chosen
 
 
-def _shared(a: list[str], b: list[str]) -> int:
-    """Length of the common start of two lists."""
-    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-
-
 def without_words(text: str, gone: bytearray) -> tuple[str, int]:
     """``text`` without the marked words, and the number of lines that lost any; a line that loses all goes."""
     kept, at, changed = [], 0, 0
@@ -74,86 +86,106 @@ def without_words(text: str, gone: bytearray) -> tuple[str, int]:
     return "\n".join(kept), changed
 
 
-def _surroundings(text: Column, grams: Column, noise_words: int, reach: int) -> Column:
-    """For each gram of a text its hash and up to ``reach`` words before and after it."""
+def line_runs(lengths: np.ndarray, line_words: int, sure_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and lengths of the lines that are fingerprints as a whole; grams serve longer ones."""
+    whole = (lengths >= line_words) & (lengths < sure_words)
+    return (np.cumsum(lengths) - lengths)[whole], lengths[whole]
 
-    @F.pandas_udf("array<struct<gram: long, before: string, after: string>>")
-    def found(texts: pd.Series, all_grams: pd.Series) -> pd.Series:
-        rows = []
-        for own, grams in zip(texts, all_grams):
-            words = own.split()
-            rows.append([{"gram": g["gram"], "before": " ".join(words[max(0, g["start"] - reach):g["start"]]),
-                          "after": " ".join(words[g["start"] + noise_words:][:reach])} for g in grams])
-        return pd.Series(rows)
 
-    return found(text, grams)
+def _shared(a: np.ndarray, b: np.ndarray) -> int:
+    """Length of the common start of two arrays."""
+    n = min(len(a), len(b))
+    unlike = np.flatnonzero(a[:n] != b[:n])
+    return int(unlike[0]) if len(unlike) else n
 
 
-def _without(text: Column, repeats: Column, noise_words: int) -> Column:
+def _without(text: Column, repeats: Column) -> Column:
     """``text`` without its repeats, and ``removed``, the number of lines that lost words."""
 
+    def clean(text: str, repeats: np.ndarray) -> tuple[str, int]:
+        words = word_hashes(text.split()).astype(f"<u{WORD_BYTES}")
+        gone = bytearray(len(words))
+        for repeat in repeats:
+            before, after = (np.frombuffer(repeat[side], words.dtype) for side in ("before", "after"))
+            low, high = repeat["start"], repeat["start"] + repeat["length"]
+            low, high = low - _shared(words[max(0, low - len(before)):low][::-1], before[::-1]), high + _shared(words[high:high + len(after)], after)
+            gone[low:high] = b"\1" * (high - low)
+        return without_words(text, gone)
+
     @F.pandas_udf("text string, removed int")
     def cleaned(texts: pd.Series, all_repeats: pd.Series) -> pd.DataFrame:
-        rows = []
-        for own, repeats in zip(texts, all_repeats):
-            if own is None or repeats is None:
-                rows.append((None, 0))
-                continue
-            words = own.split()
-            gone = bytearray(len(words))
-            for repeat in repeats:
-                before, after = repeat["before"].split(), repeat["after"].split()
-                start, stop = repeat["start"], repeat["start"] + noise_words
-                low = start - _shared(words[max(0, start - len(before)):start][::-1], before[::-1])
-                high = stop + _shared(words[stop:stop + len(after)], after)
-                gone[low:high] = b"\1" * (high - low)
-            rows.append(without_words(own, gone))
+        rows = [(None, 0) if text is None or repeats is None else clean(text, repeats) for text, repeats in zip(texts, all_repeats)]
         return pd.DataFrame(rows, columns=["text", "removed"])
 
     return cleaned(text, repeats)
 
 
-def delete_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", noise_words: int = 25, sure_words: int = 50) -> DataFrame:
-    """All rows and columns of ``docs`` with repeats deleted from the text, and ``removed_lines``.
+def _fingerprints(noise_words: int, sure_words: int, line_words: int):
+    """For ``mapInArrow`` over (id, copy, text): the fingerprints of each text and the short hashes of its ``words``."""
 
-    Every run of ``sure_words`` words or more that occurs earlier, in this document
-    or in one with a smaller id, loses its later copy; up to ``noise_words`` words
-    can stay at an end that the first copy of the words beside it does not have.
-    No repeat under ``noise_words`` words is touched, and spacing makes no
-    difference.  ``removed_lines`` counts the lines that lost words.  A text that
-    repeats altogether becomes empty.  Null and empty texts stay as they are, null
-    ids come first, and rows with the same id and text count as one.
-    """
-    names = docs.columns
-    keyed = docs.select(F.struct(*(docs[c] for c in names)).alias("row"), F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("copy"), F.col(text_col).alias("text"))
-    id_type = keyed.schema["id"].dataType.simpleString()
+    def of_text(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        grams, at = selected_grams(hashes, noise_words, sure_words)
+        starts, own = line_runs(lengths, line_words, sure_words)
+        return np.concatenate((grams, run_hashes(hashes, starts, own))), np.concatenate((at, starts)), np.concatenate((np.full(len(at), noise_words), own))
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
-                split = [(text or "").split() for text in some.column(2).to_pylist()]
-                hashes = pd.util.hash_array(np.array([w for words in split for w in words], object), categorize=False)
-                ends = np.cumsum([len(words) for words in split])
-                found = [selected_grams(hashes[end - len(words):end], noise_words, sure_words) for words, end in zip(split, ends)]
-                owner = pa.array(np.repeat(np.arange(len(found)), [len(starts) for _, starts in found]))
-                yield pa.RecordBatch.from_arrays(
-                    [some.column(0).take(owner), some.column(1).take(owner), pa.array(np.concatenate([g for g, _ in found]).view("i8")),
-                     pa.array(np.concatenate([s for _, s in found]).astype("i4"))], names=["id", "copy", "gram", "start"])
-
-    def with_texts(grouped: DataFrame, how: str) -> DataFrame:
+                lines = [[line.split() for line in (text or "").split("\n")] for text in some.column(2).to_pylist()]
+                lengths = [np.fromiter(map(len, own), "i8") for own in lines]
+                hashes = np.split(word_hashes(list(chain.from_iterable(chain.from_iterable(lines)))), np.cumsum([own.sum() for own in lengths])[:-1])
+                prints = [of_text(*own) for own in zip(hashes, lengths)]
+                gram, start, length = (np.concatenate(part) for part in zip(*prints))
+                rows = pa.StructArray.from_arrays([pa.array(gram.view("i8")), pa.array(start.astype("i4")), pa.array(length.astype("i4"))], ["gram", "start", "length"])
+                ends = np.cumsum([0, *(len(own[0]) for own in prints)]).astype("i4")
+                words = pa.array([own.astype(f"<u{WORD_BYTES}").tobytes() for own in hashes], pa.binary())
+                yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), pa.ListArray.from_arrays(ends, rows), words], names=["id", "copy", "prints", "words"])
+
+    return found
+
+
+def delete_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         noise_words: int = 25, sure_words: int = 50, line_words: int = 12) -> DataFrame:
+    """All rows and columns of ``docs`` with repeats deleted from the text, and ``removed_lines``.
+
+    Every line of ``line_words`` words or more, and every run of ``sure_words`` words
+    or more, that occurs earlier, in this document or in one with a smaller id, loses
+    its later copy; up to ``noise_words`` words can stay at an end that the first copy
+    of the words beside it does not have.  Shorter lines go only inside a longer
+    repeat.  Spacing makes no difference.  ``removed_lines`` counts the lines that
+    lost words, and takes the place of a column of that name.  A text that repeats
+    altogether becomes empty.  Null and empty texts stay as they are, null ids come
+    first, and rows with the same id and text count as one.
+    """
+    names = [c for c in docs.columns if c != "removed_lines"]
+    column = lambda name: docs[f"`{name}`"]
+    keyed = docs.select(F.struct(*map(column, names)).alias("row"), column(id_col).alias("id"), F.hash(column(text_col)).alias("copy"), column(text_col).alias("text"))
+    id_type = keyed.schema["id"].dataType.simpleString()
+    prints = stored(keyed.select("id", "copy", "text").mapInArrow(
+        _fingerprints(noise_words, sure_words, line_words),
+        f"id {id_type}, copy int, prints array<struct<gram: long, start: int, length: int>>, words binary"), "line-prints")
+
+    def joined(table: DataFrame, grouped: DataFrame, how: str) -> DataFrame:
         grouped = grouped.withColumnsRenamed({"id": "own_id", "copy": "own_copy"})
-        return keyed.join(grouped, keyed.id.eqNullSafe(grouped.own_id) & (keyed.copy == grouped.own_copy), how)
-
-    found = stored(keyed.select("id", "copy", "text").mapInArrow(grams, f"id {id_type}, copy long, gram long, start int"), "word-grams")
-    first = found.groupBy("gram").agg(F.min(F.struct("id", "copy", "start")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    first = stored(first.select("gram", "first"), "first-grams")
-    asked = first.groupBy("first.id", "first.copy").agg(F.collect_list(F.struct("gram", "first.start")).alias("grams"))
-    around = with_texts(asked, "inner").select(F.explode(_surroundings(F.col("text"), F.col("grams"), noise_words, sure_words)).alias("a")).select("a.*")
-    around = stored(around.dropDuplicates(["gram"]).join(first, "gram"), "gram-surroundings")
-    later = found.join(around, "gram").filter(~F.struct("id", "copy", "start").eqNullSafe(F.col("first")))
-    repeats = later.groupBy("id", "copy").agg(F.collect_set(F.struct("start", "before", "after")).alias("repeats"))
+        return table.join(grouped, table.id.eqNullSafe(grouped.own_id) & (table.copy == grouped.own_copy), how)
+
+    def around(found: Column) -> Column:
+        """A fingerprint with the hashes of the words before and after it; a whole line has no need of them."""
+        reach = F.when(found["length"] == noise_words, sure_words - noise_words + 1).otherwise(0)
+        low, high = F.greatest(found["start"] - reach, F.lit(0)), found["start"] + found["length"]
+        cut = lambda start, stop: F.substring(F.col("words"), start * WORD_BYTES + 1, (stop - start) * WORD_BYTES)
+        return F.struct(found["gram"].alias("gram"), cut(low, found["start"]).alias("before"), cut(high, high + reach).alias("after"))
+
+    found = prints.select("id", "copy", F.inline("prints"))
+    first = found.groupBy("gram").agg(F.min(F.struct("id", "copy", "start", "length")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    first = stored(first.select("gram", "first"), "first-prints")
+    asked = first.groupBy("first.id", "first.copy").agg(F.collect_list(F.struct("gram", "first.start", "first.length")).alias("asked"))
+    sides = joined(prints.select("id", "copy", "words"), asked, "inner").select(F.inline(F.transform("asked", around)))
+    sides = stored(sides.dropDuplicates(["gram"]).join(first, "gram"), "print-surroundings")
+    later = found.join(sides, "gram").filter(~F.struct("id", "copy", "start", "length").eqNullSafe(F.col("first")))
+    repeats = later.groupBy("id", "copy").agg(F.collect_set(F.struct("start", "length", "before", "after")).alias("repeats"))
     text = F.col("row").getField(text_col)  # the shuffle carries each text once
-    cleaned = with_texts(repeats, "left").select("row", _without(F.when(F.col("repeats").isNotNull(), text), F.col("repeats"), noise_words).alias("cleaned"))
+    cleaned = joined(keyed.drop("text"), repeats, "left").select("row", _without(F.when(F.col("repeats").isNotNull(), text), F.col("repeats")).alias("cleaned"))
     return cleaned.select(*((F.coalesce("cleaned.text", text) if c == text_col else F.col("row").getField(c)).alias(c) for c in names),
                           F.col("cleaned.removed").alias("removed_lines"))

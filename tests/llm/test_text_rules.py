@@ -53,6 +53,25 @@ def test_passages_inside_lines_go(spark):
     assert [r.removed_lines for r in found] == [0, 1, 2]
 
 
+def test_short_lines_go_from_the_least_length_on(spark):
+    rng = random.Random(9)
+    lines = {n: sentence(rng, n) for n in (11, 12, 20, 49)}
+    # Made-up documents that share only single lines; extra columns with awkward names.
+    docs = [(i, "\n".join(f"{sentence(rng, 15)}\n{line}" for line in lines.values()), i, i) for i in range(100)]
+    found = line_dedup.delete_repeated_runs(spark.createDataFrame(docs, "doc_id long, text string, `a.b` int, removed_lines int")).orderBy("doc_id").collect()
+    counts = Counter(line for r in found for line in r.text.split("\n"))
+    assert [counts[line] for line in lines.values()] == [100, 1, 1, 1]
+    assert len(counts) == 404 and [r["a.b"] for r in found] == list(range(100))
+    assert [r.removed_lines for r in found] == [0] + [3] * 99
+
+
+def test_a_text_of_a_million_words(spark):
+    rng = random.Random(10)
+    long, passage = sentence(rng, 1_000_000), sentence(rng, 70)
+    docs = spark.createDataFrame([(1, f"{passage}\n{long}"), (2, f"begin {long} middle {passage} end")], "doc_id long, text string")
+    assert [r.text for r in line_dedup.delete_repeated_runs(docs).orderBy("doc_id").collect()] == [f"{passage}\n{long}", "begin middle end"]
+
+
 def test_trees_find_edits(spark):
     texts = ["One two three. Four five.\nSecond line.\n\nNext section here.", "One two three. Four five.\nSecond LINE.\n\nNext section here.", "", None, "  \n"]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").select("i", merkle.tree(F.col("text")).alias("t"))
