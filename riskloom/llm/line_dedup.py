@@ -15,7 +15,7 @@ deleted; what they repeat stays where it came first.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -39,33 +39,45 @@ def word_hashes(words: list[str]) -> np.ndarray:
     return pd.util.hash_array(np.array(words, object), categorize=False)
 
 
-def run_hashes(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-    """One hash for each run of words, from the hashes of all words of a text."""
+def run_hashes(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """A function of first words and lengths that gives one hash for each run, from the hashes of all words."""
     powers = lambda factor: np.cumprod(np.concatenate((np.ones(1, "u8"), np.full(len(hashes), factor, "u8"))))
     sums = np.concatenate((np.zeros(1, "u8"), np.cumsum(hashes * powers(FACTOR)[:-1], dtype="u8")))
-    return (sums[starts + lengths] - sums[starts]) * powers(pow(FACTOR, -1, 1 << 64))[starts]
+    inverse = powers(pow(FACTOR, -1, 1 << 64))
+    return lambda starts, lengths: (sums[starts + lengths] - sums[starts]) * inverse[starts]
 
 
-def selected_grams(hashes: np.ndarray, noise_words: int, sure_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and first words of the selected grams of a text, from the hashes of its words."""
-    n, window = len(hashes) - noise_words + 1, sure_words - noise_words + 1
-    if n < window:
-        return np.zeros(0, "u8"), np.zeros(0, "i8")
-    grams = run_hashes(hashes, np.arange(n), noise_words)
+def selected_grams(grams: np.ndarray, sizes: np.ndarray, noise_words: int, sure_words: int) -> np.ndarray:
+    """First words of the selected grams of several texts, one behind the other, from the hashes of all
+    grams and the number of words of each text."""
+    window, ends = sure_words - noise_words + 1, np.cumsum(sizes)
+    if len(grams) < window:
+        return np.zeros(0, "i8")
     views = np.lib.stride_tricks.sliding_window_view(grams, window)[:, ::-1]
-    smallest = np.arange(window - 1, n) - np.concatenate([views[i:i + BLOCK].argmin(axis=1) for i in range(0, len(views), BLOCK)])
+    smallest = np.arange(window - 1, len(grams)) - np.concatenate([views[i:i + BLOCK].argmin(axis=1) for i in range(0, len(views), BLOCK)])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    inside = np.flatnonzero(ends[owner[:len(views)]] - np.arange(len(views)) >= sure_words)  # windows within one text
+    chosen = smallest[inside]
+    chosen = chosen[np.diff(chosen, prepend=-1) != 0]
+    same = (grams[chosen[1:]] == grams[chosen[:-1]]) & (owner[chosen[1:]] == owner[chosen[:-1]])
+    for text in np.unique(owner[chosen[1:][same]]):
+        first, stop = ends[text] - sizes[text], ends[text]
+        own = _of_round_text(grams[first:stop - noise_words + 1], smallest[first:stop - sure_words + 1] - first)
+        chosen = np.concatenate((chosen[owner[chosen] != text], own + first))
+    return np.sort(chosen)
+
+
+def _of_round_text(grams: np.ndarray, smallest: np.ndarray) -> np.ndarray:
+    """For text that goes round in circles: its first two rounds, then one gram in every run instead of one at every word."""
     chosen = np.unique(smallest)
     tied = grams[chosen[1:]][grams[chosen[1:]] == grams[chosen[:-1]]]
-    if len(tied):
-        # Text that goes round in circles: its first two rounds, then one gram in every run instead of one at every word.
-        spaced = [smallest[0]]
-        for i, at in enumerate(smallest):
-            if spaced[-1] < i or grams[at] != grams[spaced[-1]]:
-                spaced.append(at)
-        order = np.argsort(grams, kind="stable")
-        early = np.delete(order, np.flatnonzero(grams[order[2:]] == grams[order[:-2]]) + 2)
-        chosen = np.union1d(spaced, early[np.isin(grams[early], tied)])
-    return grams[chosen], chosen
+    spaced = [smallest[0]]
+    for i, at in enumerate(smallest):
+        if spaced[-1] < i or grams[at] != grams[spaced[-1]]:
+            spaced.append(at)
+    order = np.argsort(grams, kind="stable")
+    early = np.delete(order, np.flatnonzero(grams[order[2:]] == grams[order[:-2]]) + 2)
+    return np.union1d(spaced, early[np.isin(grams[early], tied)])
 
 
 def without_words(text: str, gone: bytearray) -> tuple[str, int]:
@@ -86,12 +98,6 @@ def without_words(text: str, gone: bytearray) -> tuple[str, int]:
     return "\n".join(kept), changed
 
 
-def line_runs(lengths: np.ndarray, line_words: int, sure_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """First words and lengths of the lines that are fingerprints as a whole; grams serve longer ones."""
-    whole = (lengths >= line_words) & (lengths < sure_words)
-    return (np.cumsum(lengths) - lengths)[whole], lengths[whole]
-
-
 def _shared(a: np.ndarray, b: np.ndarray) -> int:
     """Length of the common start of two arrays."""
     n = min(len(a), len(b))
@@ -123,24 +129,29 @@ def _without(text: Column, repeats: Column) -> Column:
 def _fingerprints(noise_words: int, sure_words: int, line_words: int):
     """For ``mapInArrow`` over (id, copy, text): the fingerprints of each text and the short hashes of its ``words``."""
 
-    def of_text(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        grams, at = selected_grams(hashes, noise_words, sure_words)
-        starts, own = line_runs(lengths, line_words, sure_words)
-        return np.concatenate((grams, run_hashes(hashes, starts, own))), np.concatenate((at, starts)), np.concatenate((np.full(len(at), noise_words), own))
-
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
                 lines = [[line.split() for line in (text or "").split("\n")] for text in some.column(2).to_pylist()]
-                lengths = [np.fromiter(map(len, own), "i8") for own in lines]
-                hashes = np.split(word_hashes(list(chain.from_iterable(chain.from_iterable(lines)))), np.cumsum([own.sum() for own in lengths])[:-1])
-                prints = [of_text(*own) for own in zip(hashes, lengths)]
-                gram, start, length = (np.concatenate(part) for part in zip(*prints))
-                rows = pa.StructArray.from_arrays([pa.array(gram.view("i8")), pa.array(start.astype("i4")), pa.array(length.astype("i4"))], ["gram", "start", "length"])
-                ends = np.cumsum([0, *(len(own[0]) for own in prints)]).astype("i4")
-                words = pa.array([own.astype(f"<u{WORD_BYTES}").tobytes() for own in hashes], pa.binary())
-                yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), pa.ListArray.from_arrays(ends, rows), words], names=["id", "copy", "prints", "words"])
+                lengths = np.fromiter(map(len, chain.from_iterable(lines)), "i8")
+                sizes = np.array([sum(map(len, own)) for own in lines])
+                hashes = word_hashes(list(chain.from_iterable(chain.from_iterable(lines))))
+                hashed, ends = run_hashes(hashes), np.cumsum(sizes)
+                grams = hashed(np.arange(max(len(hashes) - noise_words + 1, 0)), noise_words)
+                selected = selected_grams(grams, sizes, noise_words, sure_words)
+                whole = (lengths >= line_words) & (lengths < sure_words)  # grams serve longer lines
+                starts = np.concatenate((selected, (np.cumsum(lengths) - lengths)[whole]))
+                length = np.concatenate((np.full(len(selected), noise_words), lengths[whole]))
+                order = np.argsort(starts, kind="stable")
+                starts, length = starts[order], length[order]
+                owner = np.searchsorted(ends, starts, side="right")
+                rows = pa.StructArray.from_arrays(
+                    [pa.array(hashed(starts, length).view("i8")), pa.array((starts - (ends - sizes)[owner]).astype("i4")), pa.array(length.astype("i4"))], ["gram", "start", "length"])
+                data, cuts = hashes.astype(f"<u{WORD_BYTES}").tobytes(), (WORD_BYTES * np.concatenate(([0], ends))).tolist()
+                yield pa.RecordBatch.from_arrays(
+                    [some.column(0), some.column(1), pa.ListArray.from_arrays(np.searchsorted(starts, np.concatenate(([0], ends))).astype("i4"), rows),
+                     pa.array([data[i:j] for i, j in zip(cuts, cuts[1:])], pa.binary())], names=["id", "copy", "prints", "words"])
 
     return found
 
