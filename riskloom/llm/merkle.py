@@ -10,9 +10,12 @@ phrases says how much of the text is still the same.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 PHRASE = r"(?:\S*[^\s.!?]\s+){0,2}\S+\s*|\s+"
 
@@ -64,17 +67,28 @@ def edited_paragraphs(a: Column, b: Column) -> Column:
     return F.flatten(F.transform(a, edited))
 
 
+def _place(docs: DataFrame) -> Column:
+    """A number that never falls from one ``doc_id`` to the next; close ids can share one."""
+    number = F.col("doc_id")
+    if isinstance(docs.schema["doc_id"].dataType, StringType):
+        # The six bytes after those that all ids begin with.
+        ends = docs.select(F.min("doc_id"), F.max("doc_id")).first()
+        shared = len(os.path.commonprefix([(end or "").encode() for end in ends]))
+        number = F.conv(F.rpad(F.hex(F.substring(F.encode("doc_id", "utf-8"), shared + 1, 6)), 12, "0"), 16, 10)
+    return F.coalesce(number.cast("double"), F.lit(float("-inf")))
+
+
 def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``text`` and ``next_text``: that of the next document by id; after the last comes the first.
 
-    Numeric ids are cut into ranges of like size, so that each range is sorted on
-    its own, and the first document of the next range is sent along with each.
+    Numeric or text ids are cut into ranges of like size, so that each range is sorted
+    on its own, and the first document of the next range is sent along with each.
     Null ids come first, equal ids are ordered by text, and a single document
     follows itself.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    at = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf")))
+    at = _place(rows)
     ranges = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     # As many numbers as a sort by range keeps on the driver.
     cuts = rows.select(F.percentile_approx(at, [i / ranges for i in range(1, ranges)]).alias("cuts")).first().cuts or []
@@ -85,7 +99,7 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if not before:
         return rows.select("doc_id", "text", F.col("text").alias("next_text"))
     sent_to = spark.createDataFrame(list(before.items()), "at double, to double")
-    guests = ranged.join(F.broadcast(sent_to), "at").groupBy("to").agg(F.min("text").alias("text"))
+    guests = ranged.join(F.broadcast(sent_to), "at").groupBy("to").agg(F.min(F.struct("doc_id", "text"))["text"].alias("text"))
     both = ranged.select("range", F.lit(0).alias("guest"), "doc_id", "text").unionByName(
         guests.select(F.col("to").alias("range"), F.lit(1).alias("guest"), F.lit(None).cast(rows.schema["doc_id"].dataType).alias("doc_id"), "text"))
     order = Window.partitionBy("range").orderBy("guest", "doc_id", "text")

@@ -94,6 +94,14 @@ def test_next_text_follows_the_ids(spark):
     assert only.next_text == only.text
 
 
+def test_next_text_follows_large_and_text_ids(spark):
+    large = [1, *(2**53 + i for i in range(6)), 2**62, 2**62 + 1]
+    for kind, ids in ("long", large), ("string", sorted(["", "doc", *(f"doc-{i}é" for i in range(150))])):
+        docs = spark.createDataFrame([(x, f"t{len(ids) - i}") for i, x in enumerate(ids)], f"doc_id {kind}, text string").repartition(5)
+        found = {r.doc_id: r.next_text for r in merkle.with_next_text(docs).collect()}
+        assert found == {x: f"t{(len(ids) - i - 2) % len(ids) + 1}" for i, x in enumerate(ids)}
+
+
 def plain_counts(text):
     words = [w for w in (text or "").replace("\t", " ").replace("\n", " ").split(" ") if w]
     runs = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
