@@ -105,6 +105,22 @@ def _shared(a: np.ndarray, b: np.ndarray) -> int:
     return int(unlike[0]) if len(unlike) else n
 
 
+def _surroundings(words: Column, asked: Column, noise_words: int, sure_words: int) -> Column:
+    """For each fingerprint the hashes of the words before and after it; a whole line has no need of them."""
+    reach = WORD_BYTES * (sure_words - noise_words + 1)
+
+    def around(data: bytes, found: dict) -> dict:
+        low, high = WORD_BYTES * found["start"], WORD_BYTES * (found["start"] + found["length"])
+        far = reach if found["length"] == noise_words else 0
+        return {"gram": found["gram"], "before": data[max(0, low - far):low], "after": data[high:high + far]}
+
+    @F.pandas_udf("array<struct<gram: long, before: binary, after: binary>>")
+    def cut(all_words: pd.Series, all_asked: pd.Series) -> pd.Series:
+        return pd.Series([[around(data, found) for found in own] for data, own in zip(all_words, all_asked)])
+
+    return cut(words, asked)
+
+
 def _without(text: Column, repeats: Column) -> Column:
     """``text`` without its repeats, and ``removed``, the number of lines that lost words."""
 
@@ -181,18 +197,11 @@ def delete_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
         grouped = grouped.withColumnsRenamed({"id": "own_id", "copy": "own_copy"})
         return table.join(grouped, table.id.eqNullSafe(grouped.own_id) & (table.copy == grouped.own_copy), how)
 
-    def around(found: Column) -> Column:
-        """A fingerprint with the hashes of the words before and after it; a whole line has no need of them."""
-        reach = F.when(found["length"] == noise_words, sure_words - noise_words + 1).otherwise(0)
-        low, high = F.greatest(found["start"] - reach, F.lit(0)), found["start"] + found["length"]
-        cut = lambda start, stop: F.substring(F.col("words"), start * WORD_BYTES + 1, (stop - start) * WORD_BYTES)
-        return F.struct(found["gram"].alias("gram"), cut(low, found["start"]).alias("before"), cut(high, high + reach).alias("after"))
-
     found = prints.select("id", "copy", F.inline("prints"))
     first = found.groupBy("gram").agg(F.min(F.struct("id", "copy", "start", "length")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     first = stored(first.select("gram", "first"), "first-prints")
     asked = first.groupBy("first.id", "first.copy").agg(F.collect_list(F.struct("gram", "first.start", "first.length")).alias("asked"))
-    sides = joined(prints.select("id", "copy", "words"), asked, "inner").select(F.inline(F.transform("asked", around)))
+    sides = joined(prints.select("id", "copy", "words"), asked, "inner").select(F.inline(_surroundings(F.col("words"), F.col("asked"), noise_words, sure_words)))
     sides = stored(sides.dropDuplicates(["gram"]).join(first, "gram"), "print-surroundings")
     later = found.join(sides, "gram").filter(~F.struct("id", "copy", "start", "length").eqNullSafe(F.col("first")))
     repeats = later.groupBy("id", "copy").agg(F.collect_set(F.struct("start", "length", "before", "after")).alias("repeats"))
