@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ ID_BYTES = 4
 REMEMBERED_CHARS = 12_000_000
 
 #: Rows whose ids are held at once.
-BATCH_ROWS = 500
+BATCH_ROWS = 2000
 
 _CUT = re.compile(r"(?<=\S)(?= )")
 #: Latin letters that stay single letters in lower case.
@@ -43,7 +44,8 @@ class PieceCache:
 
     Nearly all pieces are a space and a word.  They are kept under the word alone,
     which is what a plain split at spaces gives; other pieces have a space in
-    front of their key.
+    front of their key.  Arrow finds the distinct words of the texts that are encoded
+    together and puts the ids in the order of the text.
     """
 
     def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]]):
@@ -54,27 +56,31 @@ class PieceCache:
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
         if self._chars > REMEMBERED_CHARS:
             self._known, self._chars = {}, 0
-        keys = [_keys(text) if text else [] for text in texts]
-        found = [list(map(self._known.get, own)) for own in keys]
-        new = list({k: None for own, ids in zip(keys, found) if None in ids for k, x in zip(own, ids) if x is None})
-        if new:
-            parts = {key: _parts(key) for key in new if not key.isalpha()}
-            wanted = chain((key for key in new if key not in parts), chain.from_iterable(parts.values()))
-            unseen = [part for part in dict.fromkeys(wanted) if part not in self._known]
-            self._known.update(zip(unseen, self._encode_new([k[1:] if k[:1] == " " else f" {k}" for k in unseen])))
-            self._known.update((key, b"".join(map(self._known.__getitem__, own))) for key, own in parts.items())
-            self._chars += sum(map(len, new)) + sum(map(len, unseen))
-        return [b"".join(map(self._known.__getitem__, own) if None in ids else ids) for own, ids in zip(keys, found)]
+        texts = [text or "" for text in texts]
+        # A text with wider spaces is all head: its pieces are cut one by one.
+        heads = [[f" {piece}" for piece in (_CUT.split(text) if "  " in text else [text.partition(" ")[0]])] for text in texts]
+        split = pc.split_pattern(pa.array(["" if "  " in text else text for text in texts], pa.large_string()), " ")
+        words, starts = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(chain(distinct, chain.from_iterable(heads)))
+        ids = [*map(self._known.__getitem__, distinct), *(b"".join(map(self._known.__getitem__, head)) for head in heads)]
+        order = words.indices.to_numpy().copy()
+        order[starts[:-1]] = len(distinct) + np.arange(len(texts))
+        laid = pa.array(ids, pa.large_binary()).take(pa.array(order))
+        data, ends = memoryview(laid.buffers()[2] or b""), np.frombuffer(laid.buffers()[1], "i8")[starts].tolist()
+        return [bytes(data[i:j]) for i, j in zip(ends, ends[1:])]
 
     def encode(self, text: str | None) -> bytes:
         return self.encode_all([text])[0]
 
-
-def _keys(text: str) -> list[str]:
-    if "  " in text:
-        return [f" {piece}" for piece in _CUT.split(text)]
-    first, *words = text.split(" ")
-    return [f" {first}", *words]
+    def _learn(self, keys: Iterable[str]) -> None:
+        new = [key for key in dict.fromkeys(keys) if key not in self._known]
+        parts = {key: _parts(key) for key in new if not key.isalpha()}
+        wanted = chain((key for key in new if key not in parts), chain.from_iterable(parts.values()))
+        unseen = [part for part in dict.fromkeys(wanted) if part not in self._known]
+        self._known.update(zip(unseen, self._encode_new([k[1:] if k[:1] == " " else f" {k}" for k in unseen])))
+        self._known.update((key, b"".join(map(self._known.__getitem__, own))) for key, own in parts.items())
+        self._chars += sum(map(len, new)) + sum(map(len, unseen))
 
 
 def _parts(key: str) -> list[str]:
