@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # NOT NULL columns per table (primary keys excluded: they are checked as keys).
@@ -157,13 +157,14 @@ def schema_integrity_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def email_near_duplicates(users: DataFrame) -> DataFrame:
-    """Accounts whose emails differ only by case or surrounding white space.
+def email_norm(email: str) -> Column:
+    """An email in lower case, without Unicode white space at both ends."""
+    return F.lower(F.regexp_replace(F.col(email), r"(?U)^\s+|\s+$", ""))
 
-    The normalised email strips Unicode white space at both ends and lower-cases.
-    """
-    norm = F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", ""))
-    grouped = users.where(F.col("email").isNotNull()).groupBy(norm.alias("email_norm")).agg(
+
+def email_near_duplicates(users: DataFrame) -> DataFrame:
+    """Accounts whose emails differ only by case or surrounding white space."""
+    grouped = users.where(F.col("email").isNotNull()).groupBy(email_norm("email").alias("email_norm")).agg(
         F.count_distinct("user_id").alias("n_users"),
         F.array_sort(F.collect_set("user_id")).alias("user_ids"),
         F.count_distinct("email").alias("n_spellings"),

@@ -70,6 +70,11 @@ def vintage_default_curves(spark: SparkSession, root: str) -> DataFrame:
     return labels.vintage_default_curves(credit_record(spark, root))
 
 
+def repayment_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """What was known about each account in each month, and whether it defaulted within a year."""
+    return labels.repayment_snapshots(credit_record(spark, root))
+
+
 def heavy_history_ids(spark: SparkSession, root: str) -> DataFrame:
     return labels.heavy_history_ids(credit_record(spark, root))
 
