@@ -203,23 +203,28 @@ def vintage_default_curves(history: DataFrame) -> DataFrame:
     ).withColumn("default_rate", F.col("defaulted") / F.col("accounts"))
 
 
-def repayment_snapshots(history: DataFrame, horizon: int = 12) -> DataFrame:
-    """What was known about each ID in each month, and whether it defaulted within the next ``horizon``.
+def account_months(history: DataFrame, horizon: int = 12) -> DataFrame:
+    """What was known about each ID in each month before its first default, and ``TARGET``:
+    whether it defaulted within the next ``horizon`` months.
 
-    Only months count whose outcome is known, and only while the ID has not yet
-    defaulted.  Rows are first reduced to one per ID and month, so the windows
-    of an ID hold its months, however many rows it has.
+    Rows are first reduced to one per ID and month, so the windows of an ID
+    hold its months, however many rows it has.
     """
-    latest = history.select(F.max("MONTHS_BALANCE")).scalar()
     months = history.groupBy("ID", F.col("MONTHS_BALANCE").cast("int").alias("as_of_month")).agg(
         F.max(F.coalesce(F.col("STATUS").isin("0", "1"), F.lit(False)).cast("int")).alias("late"), F.max(is_risky("STATUS")).alias("defaulted"))
     own = Window.partitionBy("ID").orderBy("as_of_month")
     past, month = own.rangeBetween(Window.unboundedPreceding, 0), F.col("as_of_month")
-    seen = months.select(
+    return months.select(
         "ID", "as_of_month",
         (month - F.min(month).over(past)).cast("long").alias("months_on_book"),
         F.sum("late").over(own.rangeBetween(1 - horizon, 0)).alias("late_months"),
         (month - F.max(F.when(F.col("late") == 1, month)).over(past)).cast("long").alias("months_since_late"),
         F.coalesce(F.max("defaulted").over(own.rangeBetween(1, horizon)), F.lit(0)).cast("int").alias("TARGET"),
-        F.max("defaulted").over(past).alias("had_defaulted"))
-    return seen.where((F.col("had_defaulted") == 0) & (month <= latest - horizon)).drop("had_defaulted")
+        F.max("defaulted").over(past).alias("had_defaulted"),
+    ).where("had_defaulted = 0").drop("had_defaulted")
+
+
+def repayment_snapshots(history: DataFrame, horizon: int = 12) -> DataFrame:
+    """The account months whose next ``horizon`` months are all in the file."""
+    latest = history.select(F.max("MONTHS_BALANCE")).scalar()
+    return account_months(history, horizon).where(F.col("as_of_month") <= latest - horizon)

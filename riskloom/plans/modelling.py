@@ -21,7 +21,11 @@ from riskloom.models.features import KEY, LABEL, feature_columns, table_columns
 from riskloom.models.metrics import cutoff_table
 from riskloom.models.sampling import stratified_split as split_rows
 from riskloom.models.scaling import scaler_stats as stats_of
+from riskloom.models.early_warning import fit_early_warning, warning_inputs
 from riskloom.operators import requests as RQ
+from riskloom.operators.cleaning import first_by_key
+from riskloom.operators.explanations import explain_rejections as explained
+from riskloom.operators.labels import account_months
 from riskloom.operators.predictions import utc_day
 from riskloom.plans.common import applications, credit_record, labelled
 from riskloom.plans.decisions import append_decisions, form_levels, requests, valid_request_candidates
@@ -213,6 +217,38 @@ def score_requests_lenient(spark: SparkSession, root: str, settings: T.ModelSett
     return RQ.score_requests_lenient(requests(spark, root), bundle).distinct()
 
 
+def explain_rejections(spark: SparkSession, root: str, settings: T.ModelSettings = T.ModelSettings()) -> DataFrame:
+    """The answers that counted against each rejected request, by the saved best model."""
+    bundle = load_model(spark, selected_bundle_path(spark, root, settings))
+    checked = RQ.with_reasons(requests(spark, root), form_levels(spark, root)).where("valid")
+    encoded = RQ.request_features(checked, bundle.features, bundle.vocabulary.dummy_columns())
+    return explained(encoded.dropDuplicates(["request_id"]), bundle)
+
+
+def early_warning_model(spark: SparkSession, root: str, out_path: str | None = None,
+                        settings: T.ModelSettings = T.ModelSettings(), horizon: int = 12) -> DataFrame:
+    """Chance of a default within a year for the accounts of the last month whose outcome is known.
+
+    The model is fitted on months at least a year older.  Under ``out_path`` (a
+    new work folder unless given) it is saved as ``model``, and ``current_risk``
+    holds the chance of every account that is open in the latest month.
+    """
+    out_path = out_path or new_work_dir(spark, "early-warning")
+    months = stored(account_months(credit_record(spark, root), horizon), "account-months")
+    latest = credit_record(spark, root).agg(F.max("MONTHS_BALANCE")).first()[0]
+    tested = months.where(F.col("as_of_month") <= latest - horizon).agg(F.max("as_of_month")).first()[0]
+    applicants = stored(first_by_key(applications(spark, root), KEY), "first-applications")
+    model, vocabulary = fit_early_warning(months.where(F.col("as_of_month") <= tested - horizon), applicants, settings)
+    model.write().save(f"{out_path}/model")
+
+    def chances(month: int, keep: list[str]) -> DataFrame:
+        rows = warning_inputs(months.where(F.col("as_of_month") == month), applicants, vocabulary)
+        return T.risk(model, rows, keep).withColumnRenamed("risk", "default_risk")
+
+    chances(latest, [KEY]).write.parquet(f"{out_path}/current_risk")
+    return chances(tested, [KEY, LABEL])
+
+
 # How the registry names the algorithm of each model.
 ALGORITHMS = {T.LOGISTIC: "Logistic Regression", T.TREE: "Decision Tree", T.FOREST: "Random Forest", T.BOOSTED: "Gradient Boosted Trees"}
 
