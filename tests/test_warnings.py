@@ -35,6 +35,16 @@ def test_snapshots_know_nothing_of_later_months(spark, sf0001):
     assert early.count() > 0 and early.exceptAll(full).count() == full.exceptAll(early).count() == 0
 
 
+def test_applicant_details_are_not_sent_to_every_task(spark, sf0001):
+    from riskloom.models.early_warning import warning_inputs
+    from riskloom.models.features import Vocabulary
+
+    months = account_months(spark.read.parquet(f"{sf0001}/credit_record.parquet"))
+    rows = warning_inputs(months, spark.read.parquet(f"{sf0001}/application_record.parquet"), Vocabulary({}))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_explanations_match_a_search_field_by_field(spark, sf0001):
     rows = M.explain_rejections(spark, sf0001, SMALL).collect()
     decided = M.score_request_batch(spark, sf0001, settings=SMALL).where("approval_result = 'Rejected'")
