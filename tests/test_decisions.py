@@ -71,6 +71,22 @@ def test_new_months_are_appended_once(spark):
     assert again.count() == 0 and new_history_rows(history, held.limit(0), known)[0].agg({"history_id": "min"}).first()[0] == 1
 
 
+def test_new_months_get_their_ids_where_they_lie(spark):
+    """Months made up for the test, in several files."""
+    from riskloom.operators.predictions import new_history_rows
+
+    history = spark.range(3000).selectExpr("id % 500 as ID", "cast(-(id div 500) as int) as MONTHS_BALANCE", "'0' as STATUS")
+    held = spark.createDataFrame([(40, 1, -1)], "history_id long, applicant_id long, months_balance int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        new, _ = new_history_rows(history, held, spark.range(500).withColumnRenamed("id", "applicant_id"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(new.inputFiles()) > 1
+    assert "hashpartitioning(applicant_id" not in new._jdf.queryExecution().toString()
+    assert sorted(r.history_id for r in new.collect()) == list(range(41, 41 + 2999))
+
+
 def test_history_store_takes_a_file_once(spark, sf0001):
     store = tempfile.mkdtemp(prefix="history-") + "/h"
     before = spark.read.parquet(f"{sf0001}/credit_history.parquet")
