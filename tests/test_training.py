@@ -123,3 +123,14 @@ def test_feature_table_survives_a_csv_round_trip(spark, features):
     assert back.columns == table.columns and len(feature_columns(vocab)) == len(table.columns) - 2
     cast = table.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in back.dtypes])
     assert back.exceptAll(cast).count() == 0 and cast.exceptAll(back).count() == 0
+
+
+def test_many_feature_rows_are_dealt_over_several_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(T, "FEWEST_ROWS", 500)
+    monkeypatch.setattr(T, "MOST_ROWS", 300)
+    rows, _ = M.split_features(spark, sf001)
+    n = rows.count()
+    assert len(rows.inputFiles()) >= n / 300 > 1
+    dealt = T.spread(rows.coalesce(1), n)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n and max(sizes) < 2 * 300
