@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.models import training as T
 from riskloom.models.metrics import evaluate
 from riskloom.models.sampling import class_quotas, stratified_split
 from riskloom.models.scaling import scaler_stats
@@ -82,3 +83,30 @@ def test_split_ignores_partitioning(spark):
     a = stratified_split(df.repartition(1)).where("split = 'test'").select("ID")
     b = stratified_split(df.repartition(13, "ID")).where("split = 'test'").select("ID")
     assert a.exceptAll(b).count() == 0 and a.count() == 1000
+
+
+def test_scaler_aggregate_stays_short_with_many_features(spark):
+    names = [f"f{i}" for i in range(40)]
+    df = spark.createDataFrame([tuple(range(40)), tuple(range(2, 42))], ", ".join(f"{n} int" for n in names))
+    stats = scaler_stats(df, names)
+    assert [(r["feature"], r["position"], r["mean"], r["scale"]) for r in stats.orderBy("position").collect()] == [
+        (n, i + 1, i + 1.0, 1.0) for i, n in enumerate(names)]
+    assert stats._jdf.queryExecution().sparkPlan().toString().count("partial_avg(") == 1
+
+
+def test_scaler_lists_every_feature_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "a int, b int")
+    assert [tuple(r) for r in scaler_stats(df, ["a", "b"]).orderBy("position").collect()] == [("a", 1, None, None), ("b", 2, None, None)]
+
+
+def test_rows_are_scaled_once_for_a_fit(spark):
+    scaled = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        scaled.add(1)
+        return float(x)
+
+    rows = spark.range(200).select((F.col("id") % 2).cast("int").alias("TARGET"), counted("id").alias("a"))
+    T.fit_scaled_model(rows, ["a"], T.TREE, T.ModelSettings(tree_max_depth=2), [("a", 100.0, 50.0)])
+    assert scaled.value == 200
