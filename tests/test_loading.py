@@ -50,3 +50,11 @@ def test_a_refused_row_blocks_no_later_one(spark):
     assert got == {0: [], 1: ["user_id:primary_key"], 2: [], 3: ["user_id:primary_key"], 4: [], 5: ["email:unique"], 6: ["email:not_null"], 7: [],
                    8: ["email:unique", "user_id:primary_key"]}
     assert load_table("app_users", rows.limit(0), {}).count() == 0
+
+
+def test_whole_rows_are_moved_only_to_join_their_reasons(spark, sf001, capsys):
+    """One join holds whole users, though they have two keys, which are checked apart."""
+    rows = load_table("app_users", read_table(spark, sf001, "app_users", file_order=True), {})
+    rows.explain("simple")
+    plan = capsys.readouterr().out.split("== Physical Plan ==")[1]
+    assert "password_hash" in plan and plan.count("Join") == 1
