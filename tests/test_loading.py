@@ -52,9 +52,10 @@ def test_a_refused_row_blocks_no_later_one(spark):
     assert load_table("app_users", rows.limit(0), {}).count() == 0
 
 
-def test_whole_rows_are_moved_only_to_join_their_reasons(spark, sf001, capsys):
+def test_whole_rows_are_moved_only_to_join_their_reasons(spark, capsys):
     """One join holds whole users, though they have two keys, which are checked apart."""
-    rows = load_table("app_users", read_table(spark, sf001, "app_users", file_order=True), {})
-    rows.explain("simple")
+    users = [(1, "Ann Vale", "a", "h", "Customer", 0), (2, "Bo Lund", "a", "h", "Customer", 1)]  # made up for the test
+    rows = spark.createDataFrame(users, f"user_id long, name string, email string, password_hash string, role string, {ORDER_COL} long")
+    load_table("app_users", rows, {}).explain("simple")
     plan = capsys.readouterr().out.split("== Physical Plan ==")[1]
     assert "password_hash" in plan and plan.count("Join") == 1
