Shuffle the repayment history once for account snapshots (repayment_snapshots)

Symptom: repayment_snapshots shuffled 327 MB for 16.4 million repayment rows, many times the size of its input.
Evidence: The rows were shuffled by ID and month to merge repeats (135 MB) and then again by ID for the windows (191 MB).
Fix: One aggregate per ID collects its months, late months and first default, and the snapshots are computed from these, without a second shuffle, sort or window.
Effect: at 1 GB of input CPU 1057 -> 688 s, shuffle 3.69 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 20 -> 35 s, peak JVM execution memory of a task 772 -> 0 MB; at 6 GB of input CPU 4840 -> 2719 s, shuffle 22.65 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 26 -> 39 s, peak JVM execution memory of a task 772 -> 0 MB; with hot keys, at 1 GB of input CPU 920 -> 509 s, shuffle 3.07 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 671 -> 0 MB.

@@ -207,21 +207,28 @@ def account_months(history: DataFrame, horizon: int = 12) -> DataFrame:
     """What was known about each ID in each month before its first default, and ``TARGET``:
     whether it defaulted within the next ``horizon`` months.
 
-    Rows are first reduced to one per ID and month, so the windows of an ID
-    hold its months, however many rows it has.
+    One aggregate per ID gives its months, its late ones and its first default, so
+    the history is shuffled once and an ID is never more than its months, however
+    many rows it has.
     """
-    months = history.groupBy("ID", F.col("MONTHS_BALANCE").cast("int").alias("as_of_month")).agg(
-        F.max(F.coalesce(F.col("STATUS").isin("0", "1"), F.lit(False)).cast("int")).alias("late"), F.max(is_risky("STATUS")).alias("defaulted"))
-    own = Window.partitionBy("ID").orderBy("as_of_month")
-    past, month = own.rangeBetween(Window.unboundedPreceding, 0), F.col("as_of_month")
-    return months.select(
+    month = F.col("MONTHS_BALANCE").cast("int")
+    # A default in an unknown month counts as earlier than every known month.
+    default_month = F.coalesce(month, F.lit(-2**31))
+    per_id = history.groupBy("ID").agg(
+        F.collect_set(month).alias("months"), F.min(month).alias("opening_month"),
+        F.collect_set(F.when(F.col("STATUS").isin("0", "1"), month)).alias("late"),
+        F.min(F.when(is_risky("STATUS") == 1, default_month)).alias("first_default"))
+    as_of, first_default = F.col("as_of_month"), F.col("first_default")
+    # In month order, so that a model fitted on the rows sums them in the same order in every run.
+    known = per_id.select("ID", F.explode(F.sort_array("months")).alias("as_of_month"), "opening_month", "late", "first_default").where(
+        first_default.isNull() | (as_of < first_default))
+    return known.select(
         "ID", "as_of_month",
-        (month - F.min(month).over(past)).cast("long").alias("months_on_book"),
-        F.sum("late").over(own.rangeBetween(1 - horizon, 0)).alias("late_months"),
-        (month - F.max(F.when(F.col("late") == 1, month)).over(past)).cast("long").alias("months_since_late"),
-        F.coalesce(F.max("defaulted").over(own.rangeBetween(1, horizon)), F.lit(0)).cast("int").alias("TARGET"),
-        F.max("defaulted").over(past).alias("had_defaulted"),
-    ).where("had_defaulted = 0").drop("had_defaulted")
+        (as_of - F.col("opening_month")).cast("long").alias("months_on_book"),
+        F.size(F.filter("late", lambda m: m.between(as_of - (horizon - 1), as_of))).cast("long").alias("late_months"),
+        (as_of - F.array_max(F.filter("late", lambda m: m <= as_of))).cast("long").alias("months_since_late"),
+        F.coalesce(first_default <= as_of + horizon, F.lit(False)).cast("int").alias("TARGET"),
+    )
 
 
 def repayment_snapshots(history: DataFrame, horizon: int = 12) -> DataFrame:

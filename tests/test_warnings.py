@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.models.bundle import load_model
 from riskloom.models.training import risk
 from riskloom.operators import requests as RQ
-from riskloom.operators.labels import account_months
+from riskloom.operators.labels import account_months, repayment_snapshots
 from riskloom.plans import modelling as M
 from tests.conftest import data_dir
 from tests.test_scoring import SMALL
@@ -35,6 +35,21 @@ def test_snapshots_know_nothing_of_later_months(spark, sf0001):
     assert early.count() > 0 and early.exceptAll(full).count() == full.exceptAll(early).count() == 0
 
 
+def test_snapshots_of_odd_histories(spark):
+    """Repeated rows, gaps, unknown months, statuses and IDs, made up for the test."""
+    rows = [(1, -30, "0"), (1, -30, "0"), (1, -30, "C"), (1, -25, None), (1, -14, "1"), (1, -13, "X"), (1, -2, "2"), (1, -1, "0"),
+            (2, -20, "0"), (2, None, "3"), (3, -20, " 2"), (3, None, "1"), (None, -20, "c"), (None, -9, "5"), (4, -20, "4"), (5, 0, "X")]
+    got = repayment_snapshots(spark.createDataFrame(rows, "ID long, MONTHS_BALANCE int, STATUS string")).collect()
+    assert {tuple(r) for r in got} == {
+        (1, -30, 0, 1, 0, 0), (1, -25, 5, 1, 5, 0), (1, -14, 16, 1, 0, 1), (1, -13, 17, 1, 1, 1), (3, -20, 0, 0, None, 0), (None, -20, 0, 0, None, 1)}
+    assert len(got) == 6 and [r.as_of_month for r in got if r.ID == 1] == [-30, -25, -14, -13]
+
+
+def test_histories_are_shuffled_once_for_snapshots(spark, sf0001):
+    plan = account_months(spark.read.parquet(f"{sf0001}/credit_record.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_applicant_details_are_not_sent_to_every_task(spark, sf0001):
     from riskloom.models.early_warning import warning_inputs
     from riskloom.models.features import Vocabulary
